@@ -70,7 +70,7 @@ def forecast_features(bars: DataFrame) -> DataFrame:
     df = add_smoothed(
         df, ["ema_10", "ema_30", "rsi_wilder", "macd_seeded", "atr_wilder", "adx"]
     )
-    return df.select(*FORECAST_COLUMNS).na.drop("any")
+    return ind.drop_incomplete(df.select(*FORECAST_COLUMNS))
 
 
 def reversion_indicators(bars: DataFrame) -> DataFrame:
@@ -83,15 +83,20 @@ def reversion_indicators(bars: DataFrame) -> DataFrame:
     return df.select(*REVERSION_COLUMNS)
 
 
-def momentum_indicators(bars: DataFrame) -> DataFrame:
-    """The reversion inputs plus volume, SMA 5, 20-bar volume mean and 4-bar momentum."""
+def momentum_indicators(bars: DataFrame, with_label: bool = False) -> DataFrame:
+    """The reversion inputs plus volume, SMA 5, 20-bar volume mean and 4-bar momentum.
+
+    ``with_label`` adds ``label_1`` (next close higher), the momentum model's target.
+    """
     df = ind.with_bar_number(
         bars.select("symbol", "interval", "ts", "high", "low", "close", "volume")
     )
+    if with_label:
+        df = ind.add_direction_labels(df, (1,))
     df = ind.add_sma(df, (5, 20))
     df = ind.add_bollinger(df)
     df = ind.add_stochastic_fast(df)
     df = ind.add_volume_sma(df)
     df = ind.add_roc_momentum(df)
     df = add_smoothed(df, ["ema_50_masked", "rsi_ewm", "macd_ewm", "atr_zero_filled"])
-    return df.select(*MOMENTUM_COLUMNS)
+    return df.select(*MOMENTUM_COLUMNS, *(["label_1"] if with_label else []))

@@ -185,6 +185,19 @@ def add_direction_labels(
     return df.withColumns(cols)
 
 
+def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL in ``cols`` (all columns by default).
+
+    Written as "the number of NULLs is 0" rather than ``na.drop``: a conjunction
+    of one not-null test per column of a wide table multiplies through every
+    aliasing projection downstream during constraint inference, which stalls
+    the optimizer on feature tables.
+    """
+    cols = list(cols or df.columns)
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    return df.where(nulls == 0)
+
+
 def add_calendar(df: DataFrame) -> DataFrame:
     """UTC weekday (Monday = 0) and month of the bar."""
     return df.withColumns({

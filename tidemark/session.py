@@ -18,8 +18,15 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+#: Settings for plans over the wide indicator and feature tables: constraint
+#: inference multiplies not-null facts through every aliasing projection of
+#: such plans and can exhaust the driver's memory before anything runs.
+WIDE_PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
 
 def build_session(
     app_name: str = "tidemark",
@@ -34,11 +41,17 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in BASE_CONF.items():
-        if key != "spark.ui.enabled":
+        if key not in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
             spark.conf.set(key, value)
     return spark
 
 
+def use_wide_plan_settings(spark: SparkSession) -> None:
+    """Apply :data:`WIDE_PLAN_CONF` to the session (runtime SQL settings)."""
+    for key, value in WIDE_PLAN_CONF.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or ``None`` when none is named."""
     value = spark.conf.get("spark.checkpoint.dir", None)

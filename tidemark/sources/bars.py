@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import use_wide_plan_settings
 from tidemark.sources.tables import read_table
 
 BAR_KEY = ("symbol", "interval", "ts")
@@ -111,7 +112,12 @@ def merge_curated(current: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def curated_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Curated bars computed from the landed ``price_bars`` table under ``root``."""
+    """Curated bars computed from the landed ``price_bars`` table under ``root``.
+
+    Jobs over bars build wide indicator plans, so the session's wide-plan
+    settings are applied here, where every such job starts.
+    """
+    use_wide_plan_settings(spark)
     return curate_bars(read_table(spark, root, "price_bars"))
 
 
