@@ -246,7 +246,7 @@ def add_smoothed(
             for col, arr in zip(SMOOTHERS[name][0], fn(pdf)):
                 values[col] = arr
         for col, arr in values.items():
-            pdf[col] = pd.Series(arr, dtype=float).where(~np.isnan(arr), None)
+            pdf[col] = arr  # NaN arrives in Spark as NULL
         return pdf[out_names]
 
     return df.groupBy(*keys).applyInPandas(run, schema=out_schema)

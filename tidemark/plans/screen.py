@@ -77,8 +77,13 @@ def contract_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stock_screen_full(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
-    """The scorecard with the inputs its warnings need."""
+def stock_screen_full(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, analyzers=()) -> DataFrame:
+    """The scorecard with the inputs its warnings need.
+
+    ``analyzers`` are custom analysers: callables ``(bars, fundamentals) ->
+    DataFrame(symbol, components)`` over the two-year daily bars and the current
+    fundamentals; their components join the built-in ones.
+    """
     bars = _two_year_bars(spark, root, as_of)
     stats = scr.daily_stats(bars)
     technical = scr.technical_scores(tables.screen_indicators(bars), stats)
@@ -87,7 +92,8 @@ def stock_screen_full(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -
     fscores = scr.fundamental_scores(fund, lookup)
     risk = scr.risk_assessment(stats, fund)
     news = news_plans.news_score(spark, root)
-    return scr.stock_screen(technical, fscores, fund, lookup, news, risk)
+    extra = [analyze(bars, fund) for analyze in analyzers]
+    return scr.stock_screen(technical, fscores, fund, lookup, news, risk, extra=extra)
 
 
 SCREEN_COLUMNS = (
@@ -104,3 +110,8 @@ def stock_screen(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> Dat
 def screen_warnings(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
     """Ordered warnings attached to each screened stock."""
     return scr.screen_warnings(stock_screen_full(spark, root, as_of))
+
+
+def screen_report(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
+    """One summary line per screened stock: price, score, rating, action, trend, risk, confidence, warnings."""
+    return scr.screen_report(stock_screen_full(spark, root, as_of))
