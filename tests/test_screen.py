@@ -28,12 +28,8 @@ def test_hand_worked_scorecard(spark):
     profiles = spark.createDataFrame([("Technology", 15.0, 30.0, 1.2, 1.1, 1.0)],
                                       "sector string, pe_low double, pe_high double, weight_technical double, "
                                       "weight_fundamental double, weight_news double")
-    lookup = scr.sector_lookup(fund, profiles)
-    fscores = scr.fundamental_scores(fund, lookup)
-    stats = technical.select("symbol", "annual_volatility", "avg_volume")
-    risk = scr.risk_assessment(stats, fund)
     news = spark.createDataFrame([("AAA", (0.6 - 0.5) * 20)], "symbol string, news_component double")
-    row = scr.stock_screen(technical, fscores, fund, lookup, news, risk).first()
+    row = scr.stock_screen(technical, fund, profiles, news).first()
     assert sum(c.score for c in row.components) == pytest.approx(36.5)
     assert row.overall_score == pytest.approx(77.651515, rel=1e-6)
     assert (row.risk, row.risk_level) == (2, "Low Risk")

@@ -42,13 +42,20 @@ MOMENTUM_COLUMNS = (
 )
 
 
-def screen_indicators(bars: DataFrame) -> DataFrame:
-    """Per-bar SMA 5/20/50/200, seeded RSI, MACD and ATR, and Bollinger bands."""
-    df = ind.with_bar_number(bars.select("symbol", "interval", "ts", "high", "low", "close"))
+def screen_indicators(bars: DataFrame, with_returns: bool = False) -> DataFrame:
+    """Per-bar SMA 5/20/50/200, seeded RSI, MACD and ATR, and Bollinger bands.
+
+    ``with_returns`` keeps ``interval``, ``ret`` and ``volume`` so that per-symbol
+    statistics can be aggregated on the same partitioning without a new shuffle.
+    """
+    df = ind.with_bar_number(bars.select("symbol", "interval", "ts", "high", "low", "close", "volume"))
     df = ind.add_sma(df, (5, 20, 50, 200))
     df = ind.add_bollinger(df)
+    if with_returns:
+        df = ind.add_returns(df)
     df = add_smoothed(df, ["rsi_wilder", "macd_seeded", "atr_wilder"])
-    return df.select(*SCREEN_COLUMNS)
+    extra = ("interval", "ret", "volume") if with_returns else ()
+    return df.select(*SCREEN_COLUMNS, *extra)
 
 
 def forecast_features(bars: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _two_year_bars(spark, root, as_of) -> DataFrame:
 def technical_scores(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
     """The screen's technical results and four score components per symbol."""
     bars = _two_year_bars(spark, root, as_of)
-    return scr.technical_scores(tables.screen_indicators(bars), scr.daily_stats(bars))
+    return scr.technical_scores(tables.screen_indicators(bars, with_returns=True))
 
 
 def risk_assessment(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
@@ -85,15 +85,12 @@ def stock_screen_full(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, a
     fundamentals; their components join the built-in ones.
     """
     bars = _two_year_bars(spark, root, as_of)
-    stats = scr.daily_stats(bars)
-    technical = scr.technical_scores(tables.screen_indicators(bars), stats)
+    technical = scr.technical_scores(tables.screen_indicators(bars, with_returns=True))
     fund = fundamentals_ingest(spark, root)
-    lookup = scr.sector_lookup(fund, read_table(spark, root, "sector_profiles"))
-    fscores = scr.fundamental_scores(fund, lookup)
-    risk = scr.risk_assessment(stats, fund)
-    news = news_plans.news_score(spark, root)
+    news = news_plans.news_by_symbol(spark, root)
     extra = [analyze(bars, fund) for analyze in analyzers]
-    return scr.stock_screen(technical, fscores, fund, lookup, news, risk, extra=extra)
+    profiles = read_table(spark, root, "sector_profiles")
+    return scr.stock_screen(technical, fund, profiles, news, extra=extra)
 
 
 SCREEN_COLUMNS = (
