@@ -90,13 +90,14 @@ def reversion_indicators(bars: DataFrame) -> DataFrame:
     return df.select(*REVERSION_COLUMNS)
 
 
-def momentum_indicators(bars: DataFrame, with_label: bool = False) -> DataFrame:
+def momentum_indicators(bars: DataFrame, with_label: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The reversion inputs plus volume, SMA 5, 20-bar volume mean and 4-bar momentum.
 
-    ``with_label`` adds ``label_1`` (next close higher), the momentum model's target.
+    ``with_label`` adds ``label_1`` (next close higher), the momentum model's target;
+    columns named in ``keep`` pass through.
     """
     df = ind.with_bar_number(
-        bars.select("symbol", "interval", "ts", "high", "low", "close", "volume")
+        bars.select("symbol", "interval", "ts", "high", "low", "close", "volume", *keep)
     )
     if with_label:
         df = ind.add_direction_labels(df, (1,))
@@ -106,4 +107,4 @@ def momentum_indicators(bars: DataFrame, with_label: bool = False) -> DataFrame:
     df = ind.add_volume_sma(df)
     df = ind.add_roc_momentum(df)
     df = add_smoothed(df, ["ema_50_masked", "rsi_ewm", "macd_ewm", "atr_zero_filled"])
-    return df.select(*MOMENTUM_COLUMNS, *(["label_1"] if with_label else []))
+    return df.select(*MOMENTUM_COLUMNS, *(["label_1"] if with_label else []), *keep)

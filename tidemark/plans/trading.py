@@ -86,8 +86,10 @@ def surge_flags(spark: SparkSession, root: str, interval: str = "1d") -> DataFra
 def momentum_signal_table(spark: SparkSession, root: str, interval: str = "1d",
                           model_ok: DataFrame | None = None) -> DataFrame:
     """Momentum indicators, surge flags, as-of sentiment, model approval and signals per bar."""
-    ind = sig.surge_flags(tables.momentum_indicators(_bars(spark, root, interval)))
-    with_sent = snt.sentiment_asof(ind, news_plans.article_sentiment(spark, root))
+    bars = snt.sentiment_asof(
+        _bars(spark, root, interval), news_plans.article_sentiment(spark, root), interval=interval
+    )
+    with_sent = sig.surge_flags(tables.momentum_indicators(bars, keep=("item_id", "sentiment")))
     if model_ok is None:
         with_ok = with_sent.withColumn("model_ok", F.lit(True))
     else:
