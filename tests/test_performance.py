@@ -96,3 +96,14 @@ def test_append_trades_is_idempotent(spark, tmp_path):
     assert ledger.append_trades(spark, batch, path) == 0
     assert ledger.read_ledger(spark, path).count() == 2
     assert math.isclose(ledger.read_ledger(spark, path).agg({"profit_loss": "sum"}).first()[0], 3.0)
+
+
+def test_composed_clamp_equals_stepwise():
+    import numpy as np
+
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        f = rng.choice([0.9, 1.0, 1.1], size=rng.integers(1, 30))
+        x = float(rng.uniform(0.004, 0.021))
+        a, lo, hi = perf.compose_clamped(f)
+        assert min(max(x * a, lo), hi) == pytest.approx(perf.clamped_products(f, start=x)[-1])

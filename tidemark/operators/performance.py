@@ -1,7 +1,9 @@
 """Trade ledger analytics: P/L checks, summaries, performance, loss limit and risk.
 
-All of these read ledger rows (one per trade id).  Per-portfolio running values
-use windows partitioned by portfolio (and by day for the loss limit).
+All of these read ledger rows (one per trade id).  Running values over a
+portfolio's whole history (lowest running P/L, clamped base risk) are computed
+per (portfolio, day) and chained over the small per-day summaries, so a
+portfolio holding a large share of all trades is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -52,28 +54,52 @@ def trade_summary(trades: DataFrame, keys=("portfolio", "ticker"), balance: floa
     )
 
 
-def performance_stats(trades: DataFrame, balance: float = MOMENTUM_BALANCE) -> DataFrame:
-    """Count, win rate, mean return, per-trade Sharpe ratio and lowest running P/L per portfolio.
+def equity_low(trades: DataFrame, order: tuple[str, ...] = ("sell_time", "ticker", "id")) -> DataFrame:
+    """Lowest running total of P/L per portfolio, with trades ordered by ``order``.
 
-    The lowest running P/L is a running sum over trades ordered by (sell_time,
-    ticker, id) within a portfolio, then a minimum.
+    Computed in two levels so that no task holds a whole portfolio: running
+    sums within each (portfolio, UTC day of the first order column), then a
+    running offset over the per-day totals, and the minimum of offset plus the
+    day's lowest running sum.
     """
-    w = (
-        Window.partitionBy("portfolio").orderBy("sell_time", "ticker", "id")
+    day = F.to_date(F.col(order[0]))
+    in_day = (
+        Window.partitionBy("portfolio", "_day").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    days = (
+        trades.withColumn("_day", day)
+        .withColumn("_run", F.sum("profit_loss").over(in_day))
+        .groupBy("portfolio", "_day")
+        .agg(F.sum("profit_loss").alias("_total"), F.min("_run").alias("_low"))
+    )
+    before = Window.partitionBy("portfolio").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0.0)))
+    return days.groupBy("portfolio").agg(F.min(F.col("_offset") + F.col("_low")).alias("equity_low"))
+
+
+def performance_stats(trades: DataFrame, balance: float = MOMENTUM_BALANCE) -> DataFrame:
+    """Count, win rate, mean return, per-trade Sharpe ratio and lowest running P/L per portfolio.
+
+    The per-portfolio figures are plain aggregates (combined map-side); the
+    lowest running P/L comes from :func:`equity_low`.
+    """
     r = F.col("profit_loss_percentage") / 100
-    staged = trades.withColumn("_equity", F.sum("profit_loss").over(w)).withColumn("_r", r)
+    staged = trades.withColumn("_r", r)
     sd = F.stddev_samp("_r")
     sharpe = F.when(
         (F.count("_r") >= 2) & (sd > 0), F.lit(math.sqrt(TRADING_DAYS)) * F.avg("_r") / sd
     )
-    return staged.groupBy("portfolio").agg(
+    stats = staged.groupBy("portfolio").agg(
         F.count(F.lit(1)).alias("total_trades"),
         _win_rate(F.col("profit_loss")).alias("win_rate"),
         F.avg("_r").alias("avg_return"),
         sharpe.alias("sharpe"),
-        (F.min("_equity") / F.lit(balance) * 100).alias("equity_low_pct"),
+    )
+    low = equity_low(trades)
+    return stats.join(low, "portfolio", "left").select(
+        "portfolio", "total_trades", "win_rate", "avg_return", "sharpe",
+        (F.col("equity_low") / F.lit(balance) * 100).alias("equity_low_pct"),
     )
 
 
@@ -135,11 +161,28 @@ def clamped_products(factors: np.ndarray, start: float = RISK_START,
     return out
 
 
+def compose_clamped(factors: np.ndarray, floor: float = RISK_FLOOR, cap: float = RISK_CAP):
+    """The steps ``x -> clamp(x * f, floor, cap)`` for positive ``f``, as one map
+    ``x -> clamp(x * a, lo, hi)``; returns ``(a, lo, hi)``."""
+    a, lo, hi = 1.0, -math.inf, math.inf
+    for f in factors:
+        a, lo, hi = a * f, min(max(lo * f, floor), cap), min(max(hi * f, floor), cap)
+    return a, lo, hi
+
+
+_CHUNK_MAP = "portfolio string, _day date, a double, lo double, hi double"
+_CHUNK_START = "portfolio string, _day date, _start double"
+
+
 def adaptive_risk(trades: DataFrame) -> DataFrame:
     """Base risk of each portfolio after every closed trade, from its last twenty trades.
 
-    The look-back statistics are window aggregates; only the clamped product,
-    which depends on the previous value, runs as a grouped pandas fold.
+    The look-back statistics are window aggregates.  The base risk is a clamped
+    running product, computed in three bounded passes so that no task holds a
+    whole portfolio's trades: each (portfolio, day) folds its factors into one
+    clamp-and-multiply map, each portfolio chains its per-day maps (one row per
+    day) into the value entering every day, and each day then replays its
+    trades from that value.
     """
     order = ("sell_time", "id")
     w = Window.partitionBy("portfolio").orderBy(*order)
@@ -149,12 +192,37 @@ def adaptive_risk(trades: DataFrame) -> DataFrame:
         F.row_number().over(w).cast("long").alias("seq"),
         _win_rate(F.col("profit_loss")).over(recent).alias("win_rate"),
         F.coalesce(F.avg("profit_loss_percentage").over(recent), F.lit(0.0)).alias("avg_return"),
-    ).withColumn("_f", risk_factor_column(F.col("win_rate"), F.col("avg_return")))
+    ).withColumns({
+        "_f": risk_factor_column(F.col("win_rate"), F.col("avg_return")),
+        "_day": F.to_date("sell_time"),
+    })
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fold_day(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq")
-        pdf["base_risk"] = clamped_products(pdf["_f"].to_numpy(float))
+        a, lo, hi = compose_clamped(pdf["_f"].to_numpy(float))
+        return pd.DataFrame([(pdf["portfolio"].iat[0], pdf["_day"].iat[0], a, lo, hi)],
+                            columns=["portfolio", "_day", "a", "lo", "hi"])
+
+    def chain_days(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_day")
+        starts, x = [], RISK_START
+        for a, lo, hi in zip(pdf["a"], pdf["lo"], pdf["hi"]):
+            starts.append(x)
+            x = min(max(x * a, lo), hi)
+        return pd.DataFrame({"portfolio": pdf["portfolio"].to_numpy(), "_day": pdf["_day"].to_numpy(),
+                             "_start": starts})
+
+    def replay_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq")
+        pdf["base_risk"] = clamped_products(pdf["_f"].to_numpy(float), start=float(pdf["_start"].iat[0]))
         return pdf[ADAPTIVE_SCHEMA.fieldNames()]
 
-    cols = ["id", "portfolio", "seq", "win_rate", "avg_return", "_f"]
-    return staged.select(*cols).groupBy("portfolio").applyInPandas(run, schema=ADAPTIVE_SCHEMA)
+    per_day = staged.select("portfolio", "_day", "seq", "_f").groupBy("portfolio", "_day").applyInPandas(
+        fold_day, schema=_CHUNK_MAP
+    )
+    starts = per_day.groupBy("portfolio").applyInPandas(chain_days, schema=_CHUNK_START)
+    cols = ["id", "portfolio", "seq", "win_rate", "avg_return", "_f", "_day"]
+    return (
+        staged.select(*cols).join(starts, ["portfolio", "_day"])
+        .groupBy("portfolio", "_day").applyInPandas(replay_day, schema=ADAPTIVE_SCHEMA)
+    )

@@ -1,8 +1,8 @@
 """Small fixed lookup tables: sector profiles, futures contracts, the lexicon.
 
 These tables have a fixed number of rows (tens), independent of data volume,
-so joins to them are broadcast.  :func:`broadcast_if_small` checks the size
-of anything else before broadcasting it.
+so joins to them are broadcast.  :func:`broadcast_if_small` checks the
+estimated size of a lookup before broadcasting it.
 """
 
 from __future__ import annotations
@@ -15,14 +15,19 @@ DEFAULT_PE_LOW = 15.0
 DEFAULT_PE_HIGH = 25.0
 DEFAULT_WEIGHT = 1.0
 
-#: Upper bound on rows of a lookup that may be broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+#: Largest estimated size (bytes) of a lookup that may be broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a lookup whose row count is checked to be below ``limit``.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count scans the lookup once; larger inputs are left to the planner,
-    which then chooses a shuffle join.
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast hint for a lookup whose estimated size is at most ``limit`` bytes.
+
+    The estimate comes from the scanned files, so it bounds the lookup without
+    running a job; anything larger is left to the planner's own join choice.
     """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
