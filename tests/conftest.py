@@ -7,15 +7,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-from tidemark.session import build_session, ensure_checkpoint_dir  # noqa: E402
+from tidemark.session import build_session, ensure_checkpoint_dir
 
 
 def data_dir(scale: str) -> str:
