@@ -107,3 +107,20 @@ def test_composed_clamp_equals_stepwise():
         x = float(rng.uniform(0.004, 0.021))
         a, lo, hi = perf.compose_clamped(f)
         assert min(max(x * a, lo), hi) == pytest.approx(perf.clamped_products(f, start=x)[-1])
+
+
+def test_adaptive_risk_chains_across_months(spark):
+    import random
+
+    rnd = random.Random(8)
+    rows = [trade(i, rnd.choice([-100, 60, 300]), rnd.choice([-2.0, 0.4, 3.0, None]), i * 240, i * 240 + 3)
+            for i in range(45)]
+    out = perf.adaptive_risk(spark.createDataFrame(rows, schemas.TRADE_LEDGER)).orderBy("seq").collect()
+    factors = []
+    for k in range(45):
+        window = rows[max(0, k - 19):k + 1]
+        wins = sum(1 for r in window if r[6] > 0) / len(window)
+        pcts = [r[7] for r in window if r[7] is not None]
+        avg = sum(pcts) / len(pcts) if pcts else 0.0
+        factors.append(0.9 if (wins < 0.4 or avg < -0.5) else 1.1 if (wins > 0.6 and avg > 1) else 1.0)
+    assert [r.base_risk for r in out] == pytest.approx(list(perf.clamped_products(factors)))

@@ -179,10 +179,10 @@ def adaptive_risk(trades: DataFrame) -> DataFrame:
 
     The look-back statistics are window aggregates.  The base risk is a clamped
     running product, computed in three bounded passes so that no task holds a
-    whole portfolio's trades: each (portfolio, day) folds its factors into one
-    clamp-and-multiply map, each portfolio chains its per-day maps (one row per
-    day) into the value entering every day, and each day then replays its
-    trades from that value.
+    whole portfolio's trades: each (portfolio, month) folds its factors into one
+    clamp-and-multiply map, each portfolio chains its per-month maps (one row
+    per month) into the value entering every month, and each month then
+    replays its trades from that value.
     """
     order = ("sell_time", "id")
     w = Window.partitionBy("portfolio").orderBy(*order)
@@ -194,7 +194,7 @@ def adaptive_risk(trades: DataFrame) -> DataFrame:
         F.coalesce(F.avg("profit_loss_percentage").over(recent), F.lit(0.0)).alias("avg_return"),
     ).withColumns({
         "_f": risk_factor_column(F.col("win_rate"), F.col("avg_return")),
-        "_day": F.to_date("sell_time"),
+        "_day": F.trunc(F.to_date("sell_time"), "month"),
     })
 
     def fold_day(pdf: pd.DataFrame) -> pd.DataFrame:
