@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import screen as screen_ops
 from tidemark.sources import bars as src
 from tidemark.sources.tables import read_table
 
@@ -54,7 +55,5 @@ def min_history(spark: SparkSession, root: str, min_bars: int = 100) -> DataFram
 
 def daily_stats(spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF) -> DataFrame:
     """Annualised volatility of daily returns and mean volume over the two-year look-back."""
-    from tidemark.operators.screen import daily_stats as stats
-
     bars = src.bars_in_period(src.curated_bars(spark, root), "1d", "2y", as_of)
-    return stats(bars)
+    return screen_ops.daily_stats(bars)
