@@ -27,10 +27,26 @@ NAN = float("nan")
 
 
 def _ewm(x: np.ndarray, alpha: float) -> np.ndarray:
-    """``y[0] = x[0]``, ``y[i] = (1 - alpha) * y[i-1] + alpha * x[i]``."""
+    """``y[0] = x[0]``, ``y[i] = (1 - alpha) * y[i-1] + alpha * x[i]``.
+
+    Computed as a prefix scan in log2(n) vectorised steps: after the step with
+    shift ``s``, ``y[i]`` holds the recurrence's terms from ``i - 2s + 1`` to
+    ``i``.  Each step only multiplies by powers of ``1 - alpha`` (at most 1), so
+    rounding errors do not grow.  Inputs with NaN use pandas' recurrence.
+    """
+    x = np.asarray(x, dtype=float)
     if len(x) == 0:
-        return x.astype(float)
-    return pd.Series(x, dtype=float).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+        return x.copy()
+    if np.isnan(x).any():
+        return pd.Series(x).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+    y = alpha * x
+    y[0] = x[0]
+    shift, factor = 1, 1.0 - alpha
+    while shift < len(y):
+        y[shift:] = y[shift:] + factor * y[:-shift]
+        shift *= 2
+        factor *= factor
+    return y
 
 
 def _seeded(x: np.ndarray, alpha: float, seed_at: int, seed: float) -> np.ndarray:
@@ -245,8 +261,7 @@ def add_smoothed(
         for name, fn in zip(names, fns):
             for col, arr in zip(SMOOTHERS[name][0], fn(pdf)):
                 values[col] = arr
-        for col, arr in values.items():
-            pdf[col] = arr  # NaN arrives in Spark as NULL
-        return pdf[out_names]
+        # One frame construction; NaN arrives in Spark as NULL.
+        return pd.DataFrame({c: values[c] if c in values else pdf[c] for c in out_names})
 
     return df.groupBy(*keys).applyInPandas(run, schema=out_schema)
