@@ -22,10 +22,14 @@ BASE_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
-#: Settings for plans over the wide indicator and feature tables: constraint
-#: inference multiplies not-null facts through every aliasing projection of
-#: such plans and can exhaust the driver's memory before anything runs.
-WIDE_PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+#: Settings every job needs in whatever session runs it: calendar results
+#: (days, months, weekdays) are defined in UTC, and constraint inference is off
+#: because it multiplies not-null facts through every aliasing projection of
+#: the wide indicator plans and can exhaust the driver's memory.
+WIDE_PLAN_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 def build_session(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.session import use_wide_plan_settings
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,7 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    Every job reads through here, so the session's job settings (UTC calendar,
+    see :data:`tidemark.session.WIDE_PLAN_CONF`) are applied here as well.
+    """
+    use_wide_plan_settings(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
