@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact_copies as exact
-from tidemark.llm import mixing, packing
+from tidemark.llm import personal_data as spans
+from tidemark.llm import licences, mixing, packing, toxicity
+from tidemark.llm.edit_fingerprints import edit_fingerprints
 from tidemark.llm.text import word_count
 from tidemark.llm.token_counts import token_counts
 
@@ -58,3 +60,42 @@ def document_tokens(spark: SparkSession, root: str, limit: int = 4096) -> DataFr
     return counted.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licences.scan_licences(table(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def edit_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text made from it and the next one."""
+    return edit_fingerprints(table(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, labels)
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each fixed kind."""
+    found = spans.personal_spans(table(spark, root))
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *map(count, spans.PATTERNS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
