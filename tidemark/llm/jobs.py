@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import exact_copies as exact
 from tidemark.llm import personal_data as spans
-from tidemark.llm import licences, mixing, packing, toxicity
+from tidemark.llm import licences, mixing, packing
 from tidemark.llm.edit_fingerprints import edit_fingerprints
+from tidemark.llm.repeated_passages import remove_repeats
+from tidemark.llm.shingle_links import link_documents
 from tidemark.llm.text import word_count
 from tidemark.llm.token_counts import token_counts
+from tidemark.llm.toxicity import toxicity_score
 
 
 def table(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
@@ -72,15 +75,21 @@ def edit_likeness(spark: SparkSession, root: str) -> DataFrame:
     return edit_fingerprints(table(spark, root)).withColumnRenamed("id", "doc_id")
 
 
+def _held_out() -> Column:
+    """A fifth of all documents, whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity(spark: SparkSession, root: str, docs: DataFrame) -> Column:
+    """Toxicity of the texts of ``docs``, learnt from the labels that are not held out."""
+    return toxicity_score(docs, table(spark, root, "labels").where(~_held_out()).select("doc_id", "toxic"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learnt from four fifths of the labelled ones."""
     docs = table(spark, root)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, labels)
-    return scored.withColumnRenamed("id", "doc_id").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity(spark, root, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +108,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages of 20 words seen before, and the rest's digest."""
+    return remove_repeats(table(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return link_documents(table(spark, root)).withColumnRenamed("id", "doc_id")

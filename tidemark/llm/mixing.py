@@ -155,3 +155,12 @@ def rotating_weights(docs: DataFrame, source_col: str = "source", cycle: int = 3
     return numbered(sources, F.col("source").asc_nulls_last()).select(
         "source", (F.col("number") % cycle + 1).alias("weight")
     )
+
+
+def mixed(docs: DataFrame, weights: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as :func:`copies` says; columns unchanged."""
+    whole = docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.struct(*docs.columns).alias("row")
+    )
+    taken = copies(whole, weights, "id").where("copies > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")

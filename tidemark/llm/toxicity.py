@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import settle
@@ -240,14 +240,14 @@ def _chosen(labels: DataFrame, per_class: int) -> DataFrame:
     return parts[0].unionByName(parts[1]).dropDuplicates(["id"])
 
 
-def score_toxicity(
+def toxicity_score(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     training_docs: int = TRAINING_DOCS,
-) -> DataFrame:
-    """``id, score`` of each row; 0.5 or more means toxic.
+) -> Column:
+    """The toxicity of ``text_col`` as a column: 0 to 1, toxic from 0.5.
 
     ``labels`` has an id and 0 or 1; null labels are left out.  At most
     ``training_docs`` documents of each class are learnt from; every document is
@@ -269,14 +269,12 @@ def score_toxicity(
         rows += _features(training.where(F.col("half") == half), other).collect()
     x, y = np.array([r.features for r in rows]), np.array([r.toxic for r in rows])
     model = fit_logistic(x, y) if len(set(y.tolist())) > 1 else np.array([0.0] * 5 + [-5.0])
-    kind = docs.schema[id_col].dataType.simpleString()
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [_score(lexicon.features(text), model) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64())], ["id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([_score(lexicon.features(t), model) for t in texts], dtype="float64")
 
-    return docs.select(id_col, text_col).mapInArrow(scored, f"id {kind}, score double")
+    return score(F.col(text_col))
 
 
 def _score(features: list[float], model: Iterable[float]) -> float:
