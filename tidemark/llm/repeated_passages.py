@@ -56,18 +56,18 @@ def anchors(words: np.ndarray, least: int, size: int) -> tuple[np.ndarray, ...]:
     return grams[places[start]].view(np.int64), around.view(np.int64), start, n
 
 
-def _finished(text: bytes, repeated: np.ndarray, least: int) -> tuple:
-    """``(n_words, n_removed, kept_sha256)`` when windows from ``repeated`` words are removed."""
-    words = text.split()
-    if len(repeated):
-        change = np.zeros(len(words) + 1, np.int64)
-        np.add.at(change, repeated, 1)
-        np.add.at(change, repeated + least, -1)
-        kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-        n_words, words = len(words), [words[i] for i in kept.tolist()]
-    else:
-        n_words = len(words)
-    return n_words, n_words - len(words), hashlib.sha256(b" ".join(words)).hexdigest()
+def _covered(n_words: int, starts: np.ndarray, least: int) -> np.ndarray:
+    """Which words lie in windows from ``starts``."""
+    change = np.zeros(n_words + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + least, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _finished(words: list[bytes], covered: np.ndarray) -> tuple:
+    """``(n_words, n_removed, kept_sha256)`` without the covered words."""
+    kept = [words[i] for i in np.flatnonzero(~covered).tolist()]
+    return len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
 def _places(ranges: list, kind: int) -> np.ndarray:
@@ -96,7 +96,8 @@ def remove_repeats(
 
     Only anchors, places and hashes are grouped.  Groups are summed before they are
     shuffled and joined back, so a passage in every document costs no task more than
-    its share.  Texts travel once, and those with open ends once more.
+    its share.  Texts travel compressed, and once more
+    where a repeat's ends are open.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -126,28 +127,36 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("start", "n", "kind")).alias("ranges"))
     )
 
-    def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "packed": [pack(t.encode()) for t in batch["text"]]})
+
+    def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["id"], batch["text"], batch["ranges"], strict=True):
-                data, found = text.encode(), [] if found is None else found
+            for doc_id, data, found in zip(batch["id"], batch["packed"], batch["ranges"], strict=True):
+                text, found = unpack(data), [] if found is None else found
+                words = text.split()
                 repeated, unsure = _places(found, REPEATED), _places(found, OPEN)
+                covered = _covered(len(words), repeated, least)
                 unsure = np.setdiff1d(unsure, repeated, assume_unique=True)
                 if len(unsure):
-                    windows = runs(word_hashes(data), least)[unsure].view(np.int64)
-                    rows.append((doc_id, None, None, None, pack(data), repeated, unsure, windows))
+                    windows = runs(word_hashes(text), least)[unsure].view(np.int64)
+                    rows.append((doc_id, None, None, None, data, np.packbits(covered).tobytes(), unsure, windows))
                 else:
-                    rows.append((doc_id, *_finished(data, repeated, least), None, None, None, None))
+                    rows.append((doc_id, *_finished(words, covered), None, None, None, None))
             yield pd.DataFrame(rows, columns=names)
 
     result = "n_words long, n_removed long, kept_sha256 string"
-    names = ["id", "n_words", "n_removed", "kept_sha256", "packed", "repeated", "starts", "windows"]
+    names = ["id", "n_words", "n_removed", "kept_sha256", "packed", "covered", "starts", "windows"]
     half = settle(
-        texts.join(ranges, F.col("id").eqNullSafe(F.col("known_id")), "left")
-        .select("id", "text", "ranges")
+        texts.mapInPandas(packed, f"id {kind}, packed binary")
+        .join(ranges, F.col("id").eqNullSafe(F.col("known_id")), "left")
+        .select("id", "packed", "ranges")
         .mapInPandas(
-            extended, f"id {kind}, {result}, packed binary, repeated array<int>, starts array<int>, windows array<long>"
+            extended, f"id {kind}, {result}, packed binary, covered binary, starts array<int>, windows array<long>"
         )
     )
     pending = half.where("packed is not null")
@@ -166,14 +175,16 @@ def remove_repeats(
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, packed, repeated, more in batch.itertuples(index=False):
-                every = np.concatenate([repeated, [] if more is None else more]).astype(np.int64)
-                rows.append((doc_id, *_finished(unpack(packed), every, least)))
+            for doc_id, data, covered, more in batch.itertuples(index=False):
+                words = unpack(data).split()
+                known = np.unpackbits(np.frombuffer(covered, np.uint8), count=len(words)).astype(bool)
+                starts = np.array([] if more is None else more, np.int64)
+                rows.append((doc_id, *_finished(words, known | _covered(len(words), starts, least))))
             yield pd.DataFrame(rows, columns=names[:4])
 
     rest = (
         pending.join(later, F.col("id").eqNullSafe(F.col("known_id")), "left")
-        .select("id", "packed", "repeated", "later")
+        .select("id", "packed", "covered", "later")
         .mapInPandas(finished, f"id {kind}, {result}")
     )
     return half.where("packed is null").select(*names[:4]).unionByName(rest)
