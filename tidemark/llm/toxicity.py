@@ -51,8 +51,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def allowed_edits(term: str) -> int:
-    """Misspelt characters that still count as ``term``."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Misspelt characters, other than the first, that still count as ``term``."""
+    return 0 if len(term) < 5 else 1
 
 
 class Lexicon:
@@ -91,7 +91,7 @@ class Lexicon:
 
     def _number(self, reached: dict[int, int]) -> int:
         """The state's number, after leaving out characters of terms; -1 if nothing is left."""
-        todo = list(reached)
+        todo = [node for node in reached if node]
         while todo:
             node = todo.pop()
             for child in self.children[node].values():
@@ -111,8 +111,11 @@ class Lexicon:
     def _move(self, state: int, c: str) -> int:
         reached: dict[int, int] = {}
         for node, edits in self.states[state].items():
-            steps = [(node, edits + 1)]
-            steps += [(child, edits + (c != d)) for d, child in self.children[node].items()]
+            if node == 0:  # the first letter has to hold
+                steps = [(self.children[0][c], 0)] if c in self.children[0] else []
+            else:
+                steps = [(node, edits + 1)]
+                steps += [(child, edits + (c != d)) for d, child in self.children[node].items()]
             for to, n in steps:
                 if n <= self.reach[to] and n < reached.get(to, 99):
                     reached[to] = n
@@ -173,38 +176,49 @@ def _terms(text: str | None) -> set[str]:
     return stems.union(w for w in words if 2 < len(w) <= 24)
 
 
-def learn_terms(training: DataFrame, limit: int = LEXICON_TERMS) -> dict[str, float]:
-    """Terms that mark toxic documents, with the logarithm of how much likelier they make them.
+def count_terms(training: DataFrame) -> DataFrame:
+    """How many documents of each half and class hold each term; the empty term counts all.
 
-    ``training`` has ``text`` and ``toxic``.  A stem stands for the longer terms
-    that say no more than it.
+    ``training`` has ``text``, ``toxic`` and ``half``.
     """
+    names = ["clean0", "toxic0", "clean1", "toxic1"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
+        counts: list[Counter[str]] = [Counter() for _ in names]
         for batch in batches:
-            for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts[toxic].update(_terms(text))
-                counts[toxic][""] += 1
-        every = list(counts[0].keys() | counts[1].keys())
+            for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts[2 * half + toxic].update(_terms(text))
+                counts[2 * half + toxic][""] += 1
+        every = list(set().union(*counts))
         numbers = [pa.array([c[t] for t in every], pa.int64()) for c in counts]
-        yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *numbers], ["term", "clean", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *numbers], ["term", *names])
+
+    found = training.select("text", "toxic", "half").mapInArrow(
+        counted, "term string, " + ", ".join(f"{n} long" for n in names)
+    )
+    sums = found.groupBy("term").agg(*(F.sum(n).alias(n) for n in names))
+    return settle(sums.where(F.col("toxic0") + F.col("toxic1") >= LEAST_DOCS))
+
+
+def learn_terms(counts: DataFrame, halves: tuple[int, ...] = (0, 1), limit: int = LEXICON_TERMS) -> dict[str, float]:
+    """Terms that mark toxic documents, with the logarithm of how much likelier they make them.
 
-    sums = (
-        training.select("text", "toxic")
-        .mapInArrow(counted, "term string, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    Only the ``halves`` of the training documents are looked at.  A stem stands for
+    the longer terms that say no more than it.
+    """
+    sums = counts.select(
+        "term", *(sum((F.col(f"{c}{h}") for h in halves), F.lit(0)).alias(c) for c in ("clean", "toxic"))
     )
-    sums = settle(sums.where(F.col("toxic") >= LEAST_DOCS))
     total = sums.where("term = ''").first()
     if total is None:
         return {}
-    rate = lambda n, of: F.log((F.col(n) + 0.5) / F.lit(of + 1.0))
-    weight = rate("toxic", total.toxic) - rate("clean", total.clean)
+
+    def rate(column: str, of: int) -> Column:
+        return F.log((F.col(column) + 0.5) / F.lit(of + 1.0))
+
     marked = (
-        sums.where("term != ''")
-        .withColumn("weight", weight)
+        sums.where((F.col("term") != "") & (F.col("toxic") >= LEAST_DOCS))
+        .withColumn("weight", rate("toxic", total.toxic) - rate("clean", total.clean))
         .where(F.col("weight") >= LEAST_WEIGHT)
         .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term")
         .limit(limit)
@@ -262,16 +276,17 @@ def toxicity_score(
         .join(chosen, F.col("id") == F.col("chosen_id"))
         .select("text", "toxic", (F.abs(F.xxhash64("text")) % 2).alias("half"))
     )
-    lexicon = Lexicon(learn_terms(training))
+    counts = count_terms(training)
+    weights = learn_terms(counts)
     rows = []
     for half in (0, 1):
-        other = Lexicon(learn_terms(training.where(F.col("half") != half)))
-        rows += _features(training.where(F.col("half") == half), other).collect()
+        rows += _features(training.where(F.col("half") == half), learn_terms(counts, (1 - half,))).collect()
     x, y = np.array([r.features for r in rows]), np.array([r.toxic for r in rows])
     model = fit_logistic(x, y) if len(set(y.tolist())) > 1 else np.array([0.0] * 5 + [-5.0])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        lexicon = _lexicon(weights)
         return pd.Series([_score(lexicon.features(t), model) for t in texts], dtype="float64")
 
     return score(F.col(text_col))
@@ -283,10 +298,23 @@ def _score(features: list[float], model: Iterable[float]) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _features(training: DataFrame, lexicon: Lexicon) -> DataFrame:
+_workers: dict[int, Lexicon] = {}
+
+
+def _lexicon(weights: dict[str, float]) -> Lexicon:
+    """This worker's lexicon; what it has matched outlives the task when Spark reuses the worker."""
+    key = hash(frozenset(weights.items()))
+    if key not in _workers:
+        _workers.clear()
+        _workers[key] = Lexicon(weights)
+    return _workers[key]
+
+
+def _features(training: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Numbers of the bounded training set, small enough for the driver."""
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lexicon = _lexicon(weights)
         for batch in batches:
             yield pd.DataFrame({"features": [lexicon.features(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
