@@ -149,7 +149,9 @@ def add_cci(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int = 14) -> Da
     mad = F.aggregate(
         "_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_m"))
     ) / F.size("_tps")
-    value = F.when(mad == 0, F.lit(0.0)).otherwise((F.col("_tp") - F.col("_m")) / (F.lit(0.015) * mad))
+    # A mean of equal prices can be off by rounding, so flat windows are told by their range.
+    flat = F.array_max("_tps") == F.array_min("_tps")
+    value = F.when(flat, F.lit(0.0)).otherwise((F.col("_tp") - F.col("_m")) / (F.lit(0.015) * mad))
     return staged.withColumn("cci", from_bar(F.col("i"), n - 1, value)).drop("_tp", "_tps", "_m")
 
 

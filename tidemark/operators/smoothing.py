@@ -119,8 +119,13 @@ def macd_seeded(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int =
     Fast EMA seed: mean of closes ``slow - fast .. slow - 1``; slow EMA seed: mean
     of closes ``0 .. slow - 1``; signal seed on bar ``slow + signal - 2``: mean of
     MACD since bar ``slow - 1``.  Both outputs are NaN before that bar.
+
+    Prices are taken relative to the first one, which leaves MACD as it is and makes
+    it exactly 0 where the price never moves.
     """
     c = np.asarray(close, dtype=float)
+    known = c[np.isfinite(c)]
+    c = c - known[0] if len(known) else c
     start, sig_at = slow - 1, slow + signal - 2
     m = np.full(len(c), NAN)
     s = np.full(len(c), NAN)

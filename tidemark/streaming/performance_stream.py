@@ -46,7 +46,9 @@ class PerformanceStream:
         incoming = distinct_trades(batch.select(*LEDGER_COLUMNS)).persist()
         try:
             if store.path_exists(self.spark, self.ledger_path):
-                stored = read_ledger(self.spark, self.ledger_path).select("id")
+                # A replayed batch may find its own part, which does not make its trades old.
+                parts = self.spark.read.parquet(self.ledger_path)
+                stored = parts.where(F.col("batch") != batch_id).select("id")
                 fresh = incoming.join(stored, "id", "left_anti")
             else:
                 fresh = incoming
