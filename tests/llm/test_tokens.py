@@ -16,6 +16,7 @@ from tidemark.llm.token_counts import token_counts
 TEXTS = [
     "Plain words, and plain words again.\nA second line.", "two  spaces\n\nand  an empty line ", " led by a space",
     "tab\tand　wide space", "", None, "<|endoftext|> is text <s> too", "it's ▁ marked", "word " * 3000, "ñandú\n \nÉté",
+    "x  y\tz", "a\tb\tc\n\n\nd",
 ]
 
 

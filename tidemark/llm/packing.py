@@ -73,10 +73,10 @@ class WordIds(dict):
         if any(s in text for s in self.special):
             ids = self.whole.encode(text, add_special_tokens=False).ids
             return b"".join(i.to_bytes(4, "little") for i in ids)
-        parts = text.replace("\n", " \n").split(" ")
-        # Words fall apart only where a single white space stands between them.
-        if text[0].isspace() or text[-1].isspace() or len(parts) != len(text.split()):
+        # Words fall apart only where one space or one line break stands between them, and no other white space.
+        if " ".join(text.split()) != text.replace("\n", " "):
             return b"".join(i.to_bytes(4, "little") for i in self.words.encode_ordinary(text))
+        parts = text.replace("\n", " \n").split(" ")
         first = b"".join(i.to_bytes(4, "little") for i in self.words.encode_ordinary(parts[0]))
         return first + b"".join(map(self.__getitem__, parts[1:]))
 
