@@ -106,6 +106,13 @@ def test_fingerprints_follow_edits(docs):
     assert likeness(fingerprint(text), fingerprint(text[:-30])) > likeness(fingerprint(text), fingerprint(text[::-1]))
 
 
+def test_fingerprints_of_near_copies_agree_at_any_length():
+    chance = random.Random(3)
+    for size in (256, 1024, 4096):
+        text = "".join(chance.choices("abcdefghij klmnop", k=size + 12))
+        assert likeness(fingerprint(text), fingerprint(text[: size + 2])) > 0.8
+
+
 def test_personal_data_keeps_positions(spark):
     text = "é a.b@c.example x +1 (202) 555-0101, 4111 1111 1111 1111 and 10.0.0.256 or 10.0.0.25"
     rows = personal_spans(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()

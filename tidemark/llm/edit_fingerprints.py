@@ -48,23 +48,26 @@ def fingerprint(text: str) -> np.ndarray:
         step *= 2
     runs = _mixed(runs)
     n = len(runs)
-    bits = _U(max(n - 1, 1).bit_length())
-    places = np.arange(n, dtype=np.uint64)
-    low = (_U(1) << bits) - _U(1)
-    order = np.sort((runs & ~low) | places)
-    first = np.empty(n, bool)
-    first[0] = True
-    np.not_equal(order[1:] >> bits, order[:-1] >> bits, out=first[1:])
-    seen = places - np.maximum.accumulate(np.where(first, places, _U(0)))
-    at = order & low
-    keys = np.sort((_mixed((order & ~low) + seen * _BASE) & ~low) | at)
+    # Keys come from whole hashes, so that a run's key is the same in a text of any length.
+    seen = np.zeros(n, np.uint64)
+    ordered = np.sort(runs)
+    several = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(several):
+        again = np.flatnonzero(several[np.minimum(np.searchsorted(several, runs), len(several) - 1)] == runs)
+        again = again[np.argsort(runs[again], kind="stable")]
+        places = np.arange(len(again))
+        first = np.append(True, runs[again[1:]] != runs[again[:-1]])
+        seen[again] = places - np.maximum.accumulate(np.where(first, places, 0))
+    keys = _mixed(runs + seen * _BASE)
+    at = np.argsort(keys)
+    keys = keys[at]
     starts = np.searchsorted(keys, np.arange(BINS, dtype=np.uint64) << _U(64 - BINS.bit_length() + 1))
     ends = np.append(starts[1:], n)
     chosen = starts[:, None] + np.arange(KEPT)
     held = chosen < ends[:, None]
-    picked = np.where(held, keys[np.minimum(chosen, n - 1)] & low, _U(n))
+    picked = np.where(held, at[np.minimum(chosen, n - 1)], n)
     picked.sort(axis=1)
-    values = np.append(runs, _U(0))[picked.astype(np.int64)]
+    values = np.append(runs, _U(0))[picked]
     joined = np.zeros(BINS, np.uint64)
     for column in values.T:
         joined = _mixed(joined * _BASE + column + _U(1))
