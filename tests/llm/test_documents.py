@@ -18,7 +18,7 @@ from tidemark.llm.personal_data import personal_spans
 from tidemark.llm.repeated_passages import remove_repeats
 from tidemark.llm.shingle_links import link_documents
 from tidemark.llm.text import word_count
-from tidemark.llm.toxicity import Lexicon, toxicity_score
+from tidemark.llm.toxicity import Lexicon, count_terms, learn_terms, toxicity_score
 
 SCHEMA = "doc_id long, text string, source string, row string, copies int"
 
@@ -133,6 +133,14 @@ def test_lexicon_matches_one_misspelling():
     assert lexicon.match("lawful") is None and lexicon.match("nest") is None
 
 
+def test_learnt_words_match_misspelt(spark):
+    rows = [(f"plain words {i % 7}" + (" you idiot and moron" if i % 2 else " and you"), i % 2, i % 4 // 2) for i in range(80)]
+    training = spark.createDataFrame(rows, "text string, toxic int, half long")
+    lexicon = Lexicon(learn_terms(count_terms(training)))
+    assert all(lexicon.match(word) for word in ("idiot", "idiots", "idjot", "mxron"))
+    assert lexicon.match("plain") is None
+
+
 def test_toxicity_is_learnt(spark):
     rows = [(i, f"plain words {i % 7}" + (" you awful fool" if i % 2 else ""), i % 2) for i in range(80)]
     docs = spark.createDataFrame([*rows, (80, None, None)], "doc_id long, text string, toxic int")

@@ -204,7 +204,8 @@ def learn_terms(counts: DataFrame, halves: tuple[int, ...] = (0, 1), limit: int
     """Terms that mark toxic documents, with the logarithm of how much likelier they make them.
 
     Only the ``halves`` of the training documents are looked at.  A stem stands for
-    the longer terms that say no more than it.
+    the longer stems that say no more than it.  Whole words stay beside their stems,
+    as only they match with misspellings.
     """
     sums = counts.select(
         "term", *(sum((F.col(f"{c}{h}") for h in halves), F.lit(0)).alias(c) for c in ("clean", "toxic"))
@@ -226,8 +227,9 @@ def learn_terms(counts: DataFrame, halves: tuple[int, ...] = (0, 1), limit: int
     )
     found: dict[str, float] = {}
     for row in sorted(marked, key=lambda r: (len(r.term.removesuffix("*")), r.term)):
-        shorter = (found.get(row.term[:n] + "*") for n in STEMS if n < len(row.term.removesuffix("*")))
-        if not any(w is not None and w >= row.weight - 1 for w in shorter):
+        stem = row.term.removesuffix("*")
+        shorter = (found.get(stem[:n] + "*") for n in STEMS if n < len(stem))
+        if stem == row.term or not any(w is not None and w >= row.weight - 1 for w in shorter):
             found[row.term] = row.weight
     return found
 
