@@ -130,7 +130,13 @@ def test_lexicon_matches_one_misspelling():
     lexicon = Lexicon({"awful": 3.0, "nast*": 2.0})
     assert lexicon.match("awful") == (3.0, 0) and lexicon.match("nastiest") == (2.0, 0)
     assert lexicon.match("awfull") == lexicon.match("awfl") == lexicon.match("awfxl") == (1.5, 1)
-    assert lexicon.match("lawful") is None and lexicon.match("nest") is None
+    assert lexicon.match("lawful") == (1.5, 1) and lexicon.match("nest") is None
+
+
+def test_lexicon_matches_any_letter_and_two_in_long_words():
+    lexicon = Lexicon({"loser": 3.0, "disgusting": 3.0})
+    assert lexicon.match("xoser") == (1.5, 1) and lexicon.match("xosxr") is None
+    assert lexicon.match("dsgustng") == lexicon.match("xisgustxng") == (1.0, 2)
 
 
 def test_learnt_words_match_misspelt(spark):
