@@ -154,6 +154,18 @@ def test_toxicity_is_learnt(spark):
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(60, 80)) and scores[80] < 0.5
 
 
+def test_toxicity_keeps_the_ratio_of_classes_in_a_sample(spark):
+    # Half of the toxic documents hold no sign of it: 30 of 630 such texts are toxic.
+    rows = [(i, f"plain words {i % 7}" + (" you awful fool" if i < 30 else ""), int(i < 60)) for i in range(660)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    plain = docs.where("doc_id = 659")
+    whole, sampled = (
+        plain.select(toxicity_score(docs, labels, training_docs=n).alias("score")).first().score for n in (1000, 60)
+    )
+    assert whole < 0.1 and sampled < 0.1
+
+
 @pytest.mark.parametrize("operator", [exact_copies, link_documents, remove_repeats, edit_fingerprints, personal_spans, licences.scan_licences])
 def test_empty_table(none, operator):
     assert operator(none).count() == 0

@@ -245,12 +245,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return w
 
 
-def _chosen(labels: DataFrame, per_class: int) -> DataFrame:
-    """At most ``per_class`` labelled ids of each class, the same at every run."""
+def _chosen(labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
+    """At most ``per_class`` labelled ids of each class, the same at every run.
+
+    Also the logarithm by which the odds of a toxic id among all labels differ from those among the chosen.
+    """
     known = labels.select(F.col(labels.columns[0]).alias("id"), F.col(labels.columns[1]).cast("int").alias("toxic"))
+    known = known.where(F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
+    counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    clean, toxic = (max(1.0, counts.get(c, 0) / per_class) for c in (0, 1))
     order = F.xxhash64("id")
-    parts = [known.where((F.col("toxic") == c) & F.col("id").isNotNull()).orderBy(order).limit(per_class) for c in (0, 1)]
-    return parts[0].unionByName(parts[1]).dropDuplicates(["id"])
+    parts = [known.where(F.col("toxic") == c).orderBy(order).limit(per_class) for c in (0, 1)]
+    return parts[0].unionByName(parts[1]).dropDuplicates(["id"]), math.log(toxic / clean)
 
 
 def toxicity_score(
@@ -263,13 +269,15 @@ def toxicity_score(
     """The toxicity of ``text_col`` as a column: 0 to 1, toxic from 0.5.
 
     ``labels`` has an id and 0 or 1; null labels are left out.  At most
-    ``training_docs`` documents of each class are learnt from; every document is
-    scored on its whole text.  The model is fitted on hits of terms learnt from the
+    ``training_docs`` documents of each class are learnt from, and the intercept is
+    corrected to the classes' ratio among all labels; every document is scored on
+    its whole text.  The model is fitted on hits of terms learnt from the
     other half of the training documents, so it knows how far a term can be
     trusted in new text.  Null and empty texts get the score of a text without hits,
     as does every text when no toxic document is labelled.
     """
-    chosen = F.broadcast(settle(_chosen(labels, training_docs)).withColumnRenamed("id", "chosen_id"))
+    sample, odds = _chosen(labels, training_docs)
+    chosen = F.broadcast(settle(sample).withColumnRenamed("id", "chosen_id"))
     training = settle(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(chosen, F.col("id") == F.col("chosen_id"))
@@ -281,7 +289,11 @@ def toxicity_score(
     for half in (0, 1):
         rows += _features(training.where(F.col("half") == half), learn_terms(counts, (1 - half,))).collect()
     x, y = np.array([r.features for r in rows]), np.array([r.toxic for r in rows])
-    model = fit_logistic(x, y) if len(set(y.tolist())) > 1 else np.array([0.0] * 5 + [-5.0])
+    if len(set(y.tolist())) > 1:
+        model = fit_logistic(x, y)
+        model[-1] += odds
+    else:
+        model = np.array([0.0] * 5 + [-5.0])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
