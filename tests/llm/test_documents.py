@@ -87,6 +87,17 @@ def test_repeated_passages_match_all_windows(docs):
     assert {r.id: (r.n_words, r.n_removed) for r in remove_repeats(docs).collect()} == expected
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    long = " ".join(f"l{i}" for i in range(90)) + " " + passage
+    rows = [(None, long), (None, "a short text"), (None, " ".join(f"s{i}" for i in range(40))), (7, passage), (8, "one"), (None, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
+    assert found == [(1, 0), (1, 0), (3, 0), (30, 30), (40, 0), (120, 0)]
+    kept = [(r.doc_id, r.text) for r in without_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:5], key=str)
+
+
 def test_mix_takes_about_its_targets(docs):
     sized = docs.withColumn("size", word_count(F.col("text")))
     mixed = mixing.copies(sized.drop("copies"), mixing.rotating_weights(docs)).collect()

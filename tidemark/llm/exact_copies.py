@@ -84,7 +84,14 @@ def exact_copies(
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies of a document that stays; columns unchanged."""
-    found = exact_copies(docs, id_col, text_col)
-    gone = settle(found.where("not kept").select(F.col("id").alias("gone_id")).distinct())
-    return docs.join(gone, docs[id_col].eqNullSafe(gone.gone_id), "left_anti")
+    """``docs`` with one row of each text, that of the smallest id; columns unchanged.
+
+    Rows are told apart by a stored key, so those without an id, or with the same
+    one, stay or go by their own text.
+    """
+    keyed = settle(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")))
+    own_id = F.col("doc")[id_col]
+    order = F.struct(own_id.isNull().alias("last"), own_id.alias("id"), "key")
+    found = exact_copies(keyed.select(order.alias("id"), F.col("doc")[text_col].alias("text")), "id", "text")
+    gone = settle(found.where("not kept").select("id.key"))
+    return keyed.join(gone, "key", "left_anti").select("doc.*")

@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +76,22 @@ def _places(ranges: list, kind: int) -> np.ndarray:
     return np.unique(np.concatenate(chosen)) if chosen else np.zeros(0, np.int64)
 
 
+def _beside(batch: pa.RecordBatch, rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    """One row of results beside the key and id of each row of ``batch``."""
+    columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())]
+    return pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), *columns], ["key", "id", *types])
+
+
 REPEATED, OPEN = 1, 2
 
+FINISHED = {"n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string()}
+HALF = FINISHED | {
+    "packed": pa.binary(),
+    "covered": pa.binary(),
+    "starts": pa.list_(pa.int32()),
+    "windows": pa.list_(pa.int64()),
+}
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -91,8 +105,9 @@ def remove_repeats(
     A word is removed if it lies in ``least`` consecutive words that also start
     earlier: in a document of smaller id, or earlier in the same one.  Windows are
     judged on the input, not on what is left.  Words are compared as they are;
-    ASCII white space parts them.  Null and empty texts have no words.  Rows that
-    repeat an id are one document and do not repeat each other.
+    ASCII white space parts them.  Null and empty texts have no words.  Each row is a
+    document of its own: those without an id come first, and those that share one
+    follow each other as they were read.
 
     Only anchors, places and hashes are grouped.  Groups are summed before they are
     shuffled and joined back, so a passage in every document costs no task more than
@@ -101,42 +116,54 @@ def remove_repeats(
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            found = [anchors(word_hashes(t.encode()), least, anchor_words) for t in batch["text"]]
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-            ids = np.repeat(batch["id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame(dict(zip(("id", "anchor", "around", "start", "n"), [ids, *columns], strict=True)))
+            yield _beside(batch, [(pack(t.encode()),) for t in batch.column("text").to_pylist()], {"packed": pa.binary()})
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    places = texts.mapInPandas(seeds, f"id {kind}, anchor long, around long, start int, n int")
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            found = [anchors(word_hashes(unpack(t)), least, anchor_words) for t in batch.column("packed").to_pylist()]
+            if not found:
+                continue
+            anchor, around, start, n = (np.concatenate(c) for c in zip(*found, strict=True))
+            of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            columns = [batch.column("key").take(of), batch.column("id").take(of), pa.array(anchor), pa.array(around)]
+            columns += [pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "anchor", "around", "start", "n"])
+
+    # Keys are stored with the texts, as they can differ when the rows are read again.
+    texts = settle(
+        docs.select(
+            F.monotonically_increasing_id().alias("key"),
+            F.col(id_col).alias("id"),
+            F.coalesce(text_col, F.lit("")).alias("text"),
+        ).mapInArrow(packed, f"key long, id {kind}, packed binary")
+    )
+    places = texts.mapInArrow(seeds, f"key long, id {kind}, anchor long, around long, start int, n int")
     shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
     met = settle(places.join(shared, "anchor"))
 
     # Places that agree all around an anchor are one class, of which the first stays open.
-    place = F.struct("id", "start")
+    place = F.struct("id", "key", "start")
     classes = settle(met.groupBy("anchor", "around").agg(F.min(place).alias("first")))
     several = classes.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
     classes = classes.join(several, "anchor", "left").drop("anchor")
     judged = met.join(classes, "around").select(
-        "id", "start", "n", F.when(place != F.col("first"), REPEATED).when(F.col("several"), OPEN).alias("kind")
+        "key", "start", "n", F.when(place != F.col("first"), REPEATED).when(F.col("several"), OPEN).alias("kind")
     )
     ranges = (
         judged.where("kind is not null")
-        .groupBy(F.col("id").alias("known_id"))
+        .groupBy("key")
         .agg(F.collect_list(F.struct("start", "n", "kind")).alias("ranges"))
     )
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "packed": [pack(t.encode()) for t in batch["text"]]})
-
-    def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, data, found in zip(batch["id"], batch["packed"], batch["ranges"], strict=True):
+            for data, found in zip(batch.column("packed").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
                 text, found = unpack(data), [] if found is None else found
                 words = text.split()
                 repeated, unsure = _places(found, REPEATED), _places(found, OPEN)
@@ -144,47 +171,45 @@ def remove_repeats(
                 unsure = np.setdiff1d(unsure, repeated, assume_unique=True)
                 if len(unsure):
                     windows = runs(word_hashes(text), least)[unsure].view(np.int64)
-                    rows.append((doc_id, None, None, None, data, np.packbits(covered).tobytes(), unsure, windows))
+                    rows.append((None, None, None, data, np.packbits(covered).tobytes(), unsure.astype(np.int32), windows))
                 else:
-                    rows.append((doc_id, *_finished(words, covered), None, None, None, None))
-            yield pd.DataFrame(rows, columns=names)
+                    rows.append((*_finished(words, covered), None, None, None, None))
+            yield _beside(batch, rows, HALF)
 
     result = "n_words long, n_removed long, kept_sha256 string"
-    names = ["id", "n_words", "n_removed", "kept_sha256", "packed", "covered", "starts", "windows"]
     half = settle(
-        texts.mapInPandas(packed, f"id {kind}, packed binary")
-        .join(ranges, F.col("id").eqNullSafe(F.col("known_id")), "left")
-        .select("id", "packed", "ranges")
-        .mapInPandas(
-            extended, f"id {kind}, {result}, packed binary, covered binary, starts array<int>, windows array<long>"
+        texts.join(ranges, "key", "left")
+        .select("key", "id", "packed", "ranges")
+        .mapInArrow(
+            extended, f"key long, id {kind}, {result}, packed binary, covered binary, starts array<int>, windows array<long>"
         )
     )
     pending = half.where("packed is not null")
-    windows = pending.select("id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select(
-        "id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")
+    windows = pending.select("key", "id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select(
+        "key", "id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")
     )
     firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = (
         windows.join(firsts, "window")
         .where(place != F.col("first"))
-        .groupBy(F.col("id").alias("known_id"))
+        .groupBy("key")
         .agg(F.collect_set("start").alias("later"))
     )
 
-    def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, data, covered, more in batch.itertuples(index=False):
+            for data, covered, more in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 words = unpack(data).split()
                 known = np.unpackbits(np.frombuffer(covered, np.uint8), count=len(words)).astype(bool)
                 starts = np.array([] if more is None else more, np.int64)
-                rows.append((doc_id, *_finished(words, known | _covered(len(words), starts, least))))
-            yield pd.DataFrame(rows, columns=names[:4])
+                rows.append(_finished(words, known | _covered(len(words), starts, least)))
+            yield _beside(batch, rows, FINISHED)
 
     rest = (
-        pending.join(later, F.col("id").eqNullSafe(F.col("known_id")), "left")
-        .select("id", "packed", "covered", "later")
-        .mapInPandas(finished, f"id {kind}, {result}")
+        pending.join(later, "key", "left")
+        .select("key", "id", "packed", "covered", "later")
+        .mapInArrow(finished, f"key long, id {kind}, {result}")
     )
-    return half.where("packed is null").select(*names[:4]).unionByName(rest)
+    return half.where("packed is null").select("id", *FINISHED).unionByName(rest.drop("key"))
