@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import licences, mixing
+from tidemark.llm import licences, mixing, shingle_links
 from tidemark.llm.edit_fingerprints import edit_fingerprints, fingerprint, likeness
 from tidemark.llm.exact_copies import exact_copies, without_copies
 from tidemark.llm.personal_data import personal_spans
@@ -74,6 +74,22 @@ def test_links_match_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_links_match_all_pairs_across_blocks(docs, monkeypatch):
+    monkeypatch.setattr(shingle_links, "BLOCK", 2)
+    test_links_match_all_pairs(docs)
+
+
+def test_long_index_lists_are_cut_into_blocks(spark):
+    rows = [(1, i, 100 + i % 3, 0 if i < 90 else i) for i in range(100)]
+    lists = spark.createDataFrame(rows, "token long, node long, n int, team long")
+    found = shingle_links._block_pairs(lists, 80, 10).collect()
+    pairs = {}
+    for r in found:
+        pairs.setdefault((r.low, r.high), set()).add(r.node)
+    # Nine blocks are one group; only the last has others to compare with.
+    assert set(pairs) == {(i, 9) for i in range(10)} and max(map(len, pairs.values())) == 20
+
+
 def test_repeated_passages_match_all_windows(docs):
     seen, expected = set(), {}
     for i, text, *_ in documents():

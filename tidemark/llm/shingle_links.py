@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -37,6 +37,9 @@ TOGETHER = 1024
 #: Bits that tell for each part of all shingles whether a set has an odd number of them.
 PARITY_BITS = 4096
 
+#: Sets of an index list that are compared as one block.
+BLOCK = 1024
+
 _U = np.uint64
 
 
@@ -175,6 +178,31 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield last[:0]
 
 
+def _block_pairs(rows: DataFrame, percent: int, block: int) -> DataFrame:
+    """``rows`` once for each pair of blocks ``(low, high)`` of their list that they belong to.
+
+    Blocks follow groups, then sizes.  Pairs of blocks that lie in one group, or
+    whose sizes cannot match, are left out; a block is also paired with itself.
+    """
+    order = Window.partitionBy("token").orderBy("team", "n", "node")
+    rows = settle(rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / block)))
+    blocks = rows.groupBy("token", "block").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("team").alias("first"), F.max("team").alias("last")
+    )
+    a, b = blocks.alias("a"), blocks.alias("b")
+    pairs = a.join(b, F.expr("a.token = b.token and a.block <= b.block")).where(
+        "not (a.first = b.last and a.last = b.first and a.first = a.last)"
+        f" and 100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least"
+    )
+    sides = pairs.select(
+        F.col("a.token").alias("token"),
+        F.col("a.block").alias("low"),
+        F.col("b.block").alias("high"),
+        F.explode(F.array_distinct(F.array("a.block", "b.block"))).alias("block"),
+    )
+    return rows.join(sides, ["token", "block"])
+
+
 def _open_pairs(
     lists: DataFrame, compared: DataFrame, labels: DataFrame, texts: DataFrame, percent: int
 ) -> DataFrame:
@@ -184,29 +212,34 @@ def _open_pairs(
     known = lists.join(group, "node", "left").withColumn("team", F.coalesce("team", "node"))
     mixed_lists = known.groupBy("token").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high")
     rows = known.join(mixed_lists.select("token"), "token").join(near, ["leader", "node"], "left")
-    rows = rows.join(texts.select("node", "odd"), "node")
+    rows = _block_pairs(rows, percent, BLOCK).join(texts.select("node", "odd"), "node")
+    keys = ["token", "low", "high"]
     apart = 1 - percent / 100 + 1e-9
 
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in _with_end(batches):
             rows = batch if held is None else pd.concat([held, batch])
-            # The last list may go on in the next batch.
-            ends = rows["token"] == rows["token"].iloc[-1] if len(batch) else np.zeros(len(rows), bool)
+            # The last pair of blocks may go on in the next batch.
+            ends = (rows[keys] == rows[keys].iloc[-1]).all(axis=1) if len(batch) else np.zeros(len(rows), bool)
             held, rows = (rows[ends], rows[~ends]) if len(batch) else (None, rows)
-            for _, one in rows.groupby("token", sort=False):
+            for _, one in rows.groupby(keys, sort=False):
                 yield from _pairs_of_list(one, percent, apart)
 
-    spread = rows.repartition("token").sortWithinPartitions("token", "n", "node")
+    spread = rows.repartition(*keys).sortWithinPartitions(*keys, "n", "node")
     return settle(
-        spread.select("token", "node", "n", "place", "leader", "team", "near", "odd")
+        spread.select(*keys, "block", "node", "n", "place", "leader", "team", "near", "odd")
         .mapInPandas(paired, "a long, b long")
         .distinct()
     )
 
 
 def _pairs_of_list(rows: pd.DataFrame, percent: int, apart: float) -> Iterator[pd.DataFrame]:
-    node, n, place, leader, team = (rows[c].to_numpy() for c in ("node", "n", "place", "leader", "team"))
+    """Open pairs within one block, or across two."""
+    node, n, place, leader, team, block = (
+        rows[c].to_numpy() for c in ("node", "n", "place", "leader", "team", "block")
+    )
+    across = rows["low"].iloc[0] != rows["high"].iloc[0]
     near = np.where(node == leader, 1.0, rows["near"].to_numpy(dtype=float))
     odd = np.frombuffer(b"".join(rows["odd"]), np.uint64).reshape(len(node), -1)
     for i in range(len(node) - 1):
@@ -215,6 +248,8 @@ def _pairs_of_list(rows: pd.DataFrame, percent: int, apart: float) -> Iterator[p
         most = np.minimum(place[i], place[j]) + 1 + np.minimum(n[i] - place[i], n[j] - place[j]) - 1
         settled = (leader[j] == leader[i]) & (np.abs(near[j] - near[i]) > apart)
         settled |= (leader[j] == node[i]) | (team[j] == team[i])
+        if across:
+            settled |= block[j] == block[i]
         common = _least_common(n[i], n[j], percent)
         left = np.flatnonzero(~settled & (most >= common)) + i + 1
         differ = np.bitwise_count(odd[left] ^ odd[i]).sum(axis=1, dtype=np.int64)
