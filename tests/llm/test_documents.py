@@ -153,6 +153,22 @@ def test_licence_phrases(spark):
     assert found == {1: (7, 2, 2, 5, "cc-by,mit"), 2: (0, 0, None, None, "")}
 
 
+def test_licence_texts_and_headers(spark):
+    texts = {
+        "mit-text": "Copyright (c) A. Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\nin the Software without restriction',
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "epl-header": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+    }
+    for label in licences.NOTICES.keys() - texts.keys():
+        texts[label] = licences.NOTICES[label][0].capitalize() + "."
+    docs = spark.createDataFrame([*texts.items(), ("", "plain words")], "doc_id string, text string")
+    found = {r.id: r.labels.split(",") for r in licences.scan_licences(docs).collect()}
+    assert all(label in labels for label, labels in found.items())
+    assert found["mit-text"] == ["mit-text"] and found["isc"] == ["isc"] and found[""] == [""]
+
+
 def test_lexicon_matches_one_misspelling():
     lexicon = Lexicon({"awful": 3.0, "nast*": 2.0})
     assert lexicon.match("awful") == (3.0, 0) and lexicon.match("nastiest") == (2.0, 0)

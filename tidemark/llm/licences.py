@@ -42,6 +42,57 @@ NOTICES = {
         "this source code form is subject to the terms of the mozilla public license v 2 0",
         "mozilla public license",
     ),
+    "mit-text": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        "to deal in the software without restriction",
+    ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        "granted provided that the above copyright notice",
+    ),
+    "epl-header": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        "eclipse public license",
+    ),
+    "epl-text": (
+        "the accompanying program is provided under the terms of this eclipse public license agreement any use "
+        "reproduction or distribution of the program constitutes recipient s acceptance of this agreement",
+        "this eclipse public license",
+    ),
+    "gpl-3.0-header": (
+        "under the terms of the gnu general public license as published by the free software foundation either "
+        "version 3 of the license or at your option any later version",
+        "gnu general public license as published by the free software foundation either version 3",
+    ),
+    "gpl-2.0-header": (
+        "under the terms of the gnu general public license as published by the free software foundation either "
+        "version 2 of the license or at your option any later version",
+        "gnu general public license as published by the free software foundation either version 2",
+    ),
+    "lgpl-header": (
+        "under the terms of the gnu lesser general public license as published by the free software foundation either",
+        "gnu lesser general public license",
+    ),
+    "agpl-header": (
+        "under the terms of the gnu affero general public license as published by the free software foundation either",
+        "gnu affero general public license",
+    ),
+    "boost": (
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+        "any person or organization obtaining a copy",
+    ),
+    "zlib": (
+        "in no event will the authors be held liable for any damages arising from the use of this software permission "
+        "is granted to anyone to use this software for any purpose including commercial applications",
+        "permission is granted to anyone to use this software",
+    ),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain",
+        "free and unencumbered software",
+    ),
 }
 
 #: Rarest words of a notice by which its places are looked up.
