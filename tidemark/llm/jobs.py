@@ -16,6 +16,7 @@ from tidemark.llm import exact_copies as exact
 from tidemark.llm import personal_data as spans
 from tidemark.llm import licences, mixing, packing
 from tidemark.llm.edit_fingerprints import edit_fingerprints
+from tidemark.llm.piece_encoding import piece_decoder, piece_encoder
 from tidemark.llm.repeated_passages import remove_repeats
 from tidemark.llm.shingle_links import link_documents
 from tidemark.llm.text import word_count
@@ -118,3 +119,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return link_documents(table(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encode, decode = piece_encoder(spark, model), piece_decoder(spark, model)
+    encoded = table(spark, root).select("doc_id", encode("text").alias("ids"))
+    return encoded.withColumn("decoded", decode("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
