@@ -178,8 +178,9 @@ def adx(high, low, close, n: int = 14) -> np.ndarray:
 
     Directional movements and true range are summed over bars 1..n-1 and then
     smoothed by ``S = S - S/n + x``; DX comes from the two directional indices,
-    and ADX is the Wilder average of DX seeded with the mean of DX over bars
-    ``n .. 2n - 1``.  Where DX is undefined (a zero divisor) ADX keeps its value.
+    and ADX is the Wilder average of DX seeded with a ``n``-th of the sum of DX over
+    bars ``n .. 2n - 1``.  Where DX is undefined (a zero divisor) it adds nothing to the
+    seed, and later ADX keeps its value; a price that never moves gives 0.
     """
     h, lo = np.asarray(high, dtype=float), np.asarray(low, dtype=float)
     size = len(h)
@@ -204,11 +205,8 @@ def adx(high, low, close, n: int = 14) -> np.ndarray:
         total = pdi + mdi
         dx = np.where(total > 0, 100.0 * np.abs(pdi - mdi) / total, NAN)
     dx[:n] = NAN
-    window = dx[n:first + 1]
-    if np.all(np.isnan(window)):
-        return out
     tail = dx[first:].copy()
-    tail[0] = float(np.nanmean(window))
+    tail[0] = float(np.nansum(dx[n:first + 1])) / n
     out[first:] = pd.Series(tail).ewm(alpha=1.0 / n, adjust=False, ignore_na=True).mean().to_numpy()
     return out
 
