@@ -41,7 +41,7 @@ def test_flat_prices():
     assert sm.rsi_wilder(flat)[14:] == pytest.approx(0.0)
     assert sm.rsi_ewm(flat)[13:] == pytest.approx(100.0)
     assert sm.atr_zero_filled(flat, flat, flat) == pytest.approx(0.0)
-    assert np.isnan(sm.adx(flat, flat, flat)).all()
+    assert np.isnan(sm.adx(flat, flat, flat)[:27]).all() and (sm.adx(flat, flat, flat)[27:] == 0).all()
 
 
 def test_short_series_zero_filled_atr_is_all_zero():
@@ -109,3 +109,9 @@ def test_adx_matches_a_plain_loop():
         adx = (adx * (n - 1) + dx[i]) / n
         expected.append(adx)
     assert sm.adx(h, lo, c)[2 * n - 1:] == pytest.approx(expected, rel=1e-9)
+
+
+def test_adx_counts_undefined_bars_as_nothing_in_its_seed():
+    # Flat for 20 bars, then rising: 8 of the 14 seed values are defined, and each of them is 100.
+    price = np.r_[np.full(20, 10.0), 11.0 + np.arange(20)]
+    assert sm.adx(price, price, price)[27] == pytest.approx(800 / 14)

@@ -57,3 +57,8 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 def pca_components(spark: SparkSession, root: str) -> DataFrame:
     """Explained-variance ratios per symbol and the components that reach 95%."""
     return fc.explained_variance(fc.standardize(forecast_features(spark, root)))
+
+
+def projected_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar's standardised features expressed in the principal components that are kept."""
+    return fc.project(fc.standardize(forecast_features(spark, root)))
