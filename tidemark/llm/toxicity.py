@@ -10,6 +10,7 @@ over a document's hits gives its score.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -83,9 +84,12 @@ class Lexicon:
                 node = self.children[node][c]
                 self.reach[node] = max(self.reach[node], edits)
             (self.term_at if stem == term else self.stem_at)[node] = i
-        self.numbers: dict[frozenset, int] = {}
-        self.states: list[dict[int, int]] = []
+        # A state as packed numbers, 8 x node + edits: as dictionaries, states would take most of a worker's memory.
+        self.numbers: dict[bytes, int] = {}
+        self.states: list[bytes] = []
         self.moves: list[dict[str, int]] = []
+        self.stems: list[tuple[float, int] | None] = []
+        self.ends: list[tuple[float, int] | None] = []
         self.start = self._number({0: 0})
         self.cache: dict[str, tuple | None] = {}
 
@@ -101,16 +105,24 @@ class Lexicon:
                     todo.append(child)
         if not reached:
             return -1
-        key = frozenset(reached.items())
+        key = array("q", sorted(8 * node + edits for node, edits in reached.items())).tobytes()
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
-            self.states.append(reached)
+            self.states.append(key)
             self.moves.append({})
+            stems = ((self._weight(self.stem_at[node]), 0) for node, n in reached.items() if n == 0 and node in self.stem_at)
+            ends = ((self.term_at[node], n) for node, n in reached.items() if node in self.term_at)
+            fits = ((self._weight(i) / (1 + n), n) for i, n in ends if n <= allowed_edits(self.terms[i]))
+            self.stems.append(max(stems, default=None))
+            self.ends.append(max(fits, default=None))
         return self.numbers[key]
 
+    def _weight(self, term: int) -> float:
+        return self.weights[self.terms[term]]
+
     def _move(self, state: int, c: str) -> int:
         reached: dict[int, int] = {}
-        for node, edits in self.states[state].items():
+        for node, edits in (divmod(packed, 8) for packed in memoryview(self.states[state]).cast("q")):
             steps = [(node, edits + 1)]
             steps += [(child, edits + (c != d)) for d, child in self.children[node].items()]
             for to, n in steps:
@@ -127,15 +139,10 @@ class Lexicon:
             state = moves[c] if c in moves else self._move(state, c)
             if state < 0:
                 return best
-            for node, edits in self.states[state].items():
-                if edits == 0 and node in self.stem_at:
-                    weight = self.weights[self.terms[self.stem_at[node]]]
-                    best = max(best or (weight, 0), (weight, 0))
-        for node, edits in self.states[state].items():
-            if node in self.term_at and edits <= allowed_edits(self.terms[self.term_at[node]]):
-                found = (self.weights[self.terms[self.term_at[node]]] / (1 + edits), edits)
-                best = max(best or found, found)
-        return best
+            if stem := self.stems[state]:
+                best = max(best or stem, stem)
+        end = self.ends[state]
+        return max(best or end, end) if end else best
 
     def match(self, word: str) -> tuple[float, int] | None:
         if word not in self.cache:
