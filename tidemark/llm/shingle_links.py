@@ -39,6 +39,8 @@ PARITY_BITS = 4096
 
 #: Sets of an index list that are compared as one block.
 BLOCK = 1024
+#: Pairs of sets looked at together in a task.
+PAIRS_AT_ONCE = 50_000
 
 _U = np.uint64
 
@@ -223,8 +225,8 @@ def _open_pairs(
             # The last pair of blocks may go on in the next batch.
             ends = (rows[keys] == rows[keys].iloc[-1]).all(axis=1) if len(batch) else np.zeros(len(rows), bool)
             held, rows = (rows[ends], rows[~ends]) if len(batch) else (None, rows)
-            for _, one in rows.groupby(keys, sort=False):
-                yield from _pairs_of_list(one, percent, apart)
+            if len(rows):
+                yield from _pairs_of_lists(rows, keys, percent, apart)
 
     spread = rows.repartition(*keys).sortWithinPartitions(*keys, "n", "node")
     return settle(
@@ -234,28 +236,41 @@ def _open_pairs(
     )
 
 
-def _pairs_of_list(rows: pd.DataFrame, percent: int, apart: float) -> Iterator[pd.DataFrame]:
-    """Open pairs within one block, or across two."""
+def _pairs_of_lists(rows: pd.DataFrame, keys: list[str], percent: int, apart: float) -> Iterator[pd.DataFrame]:
+    """Open pairs within the block, or across the two, that each run of equal ``keys`` holds.
+
+    Rows of a run ascend by size.  The pairs of all runs are formed together, as many at
+    a time as fit in memory.
+    """
     node, n, place, leader, team, block = (
         rows[c].to_numpy() for c in ("node", "n", "place", "leader", "team", "block")
     )
-    across = rows["low"].iloc[0] != rows["high"].iloc[0]
+    across = rows["low"].to_numpy() != rows["high"].to_numpy()
     near = np.where(node == leader, 1.0, rows["near"].to_numpy(dtype=float))
     odd = np.frombuffer(b"".join(rows["odd"]), np.uint64).reshape(len(node), -1)
-    for i in range(len(node) - 1):
-        end = np.searchsorted(n, 100 * n[i] // percent, side="right")
-        j = slice(i + 1, end)
-        most = np.minimum(place[i], place[j]) + 1 + np.minimum(n[i] - place[i], n[j] - place[j]) - 1
+    values = rows[keys].to_numpy()
+    run = np.r_[0, np.cumsum((values[1:] != values[:-1]).any(axis=1))]
+    # Partners of a row are those after it in its run that are not too large.
+    step = n.max() + 1
+    ends = np.searchsorted(run * step + n, run * step + np.minimum(100 * n // percent, n.max()), side="right")
+    partners = ends - np.arange(len(node)) - 1
+    total = np.r_[0, np.cumsum(partners)]
+    start = 0
+    while start < len(node):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS_AT_ONCE, side="right")) - 1)
+        i = np.repeat(np.arange(start, stop), partners[start:stop])
+        j = i + 1 + np.arange(len(i)) - (total[i] - total[start])
+        start = stop
         settled = (leader[j] == leader[i]) & (np.abs(near[j] - near[i]) > apart)
-        settled |= (leader[j] == node[i]) | (team[j] == team[i])
-        if across:
-            settled |= block[j] == block[i]
+        settled |= (leader[j] == node[i]) | (team[j] == team[i]) | (across[i] & (block[j] == block[i]))
+        i, j = i[~settled], j[~settled]
         common = _least_common(n[i], n[j], percent)
-        left = np.flatnonzero(~settled & (most >= common)) + i + 1
-        differ = np.bitwise_count(odd[left] ^ odd[i]).sum(axis=1, dtype=np.int64)
-        left = left[differ <= n[i] + n[left] - 2 * common[left - i - 1]]
-        if len(left):
-            yield pd.DataFrame({"a": node[i], "b": node[left]})
+        fits = np.minimum(place[i], place[j]) + np.minimum(n[i] - place[i], n[j] - place[j]) >= common
+        i, j, common = i[fits], j[fits], common[fits]
+        differ = np.bitwise_count(odd[j] ^ odd[i]).sum(axis=1, dtype=np.int64)
+        close = differ <= n[i] + n[j] - 2 * common
+        if close.any():
+            yield pd.DataFrame({"a": node[i[close]], "b": node[j[close]]})
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
