@@ -212,3 +212,10 @@ def test_toxicity_keeps_the_ratio_of_classes_in_a_sample(spark):
 @pytest.mark.parametrize("operator", [exact_copies, link_documents, remove_repeats, edit_fingerprints, personal_spans, licences.scan_licences])
 def test_empty_table(none, operator):
     assert operator(none).count() == 0
+
+
+def test_a_very_long_mail_address_is_found(spark):
+    # A made-up address with 30,000 labels.
+    text = "to a@b" + ".cd" * 30_000 + " now"
+    found = personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in found.base] == [("email", 3, len(text) - 4)]

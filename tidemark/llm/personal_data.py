@@ -26,7 +26,7 @@ _DIGIT_START = r"(?:\G|(?<![0-9]))"
 
 #: Fixed kinds in the order in which they are listed.
 PATTERNS = {
-    "email": _MAIL_START + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": _MAIL_START + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": _DIGIT_START + r"[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
