@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import T0, landed_bar, landed_bars
+from tidemark.sources import bar_snapshots
 from tidemark.sources import bars as src
 
 
@@ -47,9 +48,10 @@ def test_curation_ignores_order_split_and_older_rows(spark):
     once = src.curate_bars(landed_bars(spark, rows)).orderBy("ts").collect()
     reversed_twice = src.curate_bars(landed_bars(spark, rows[::-1] + rows)).orderBy("ts").collect()
     assert once == reversed_twice
-    merged = src.merge_curated(
-        src.curate_bars(landed_bars(spark, rows[:4])), landed_bars(spark, rows[4:])
-    ).orderBy("ts").collect()
+    snapshot = spark.createDataFrame([], bar_snapshots.SNAPSHOT)
+    for part in (rows[:4], rows[4:]):
+        snapshot = bar_snapshots.merged(snapshot, landed_bars(spark, part))
+    merged = snapshot.select(*once[0].__fields__).orderBy("ts").collect()
     assert merged == once
     older = [landed_bar("A", 0, 1.0, fetch_id=99, fetched_at=T0)]
     assert src.curate_bars(landed_bars(spark, rows + older)).orderBy("ts").collect() == once

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import screen as screen_ops
+from tidemark.sources import bar_snapshots
 from tidemark.sources import bars as src
 from tidemark.sources.tables import read_table
+from tidemark.streaming.store import work_dir
 
 CURATED_OUT = ("symbol", "interval", "ts", "open", "high", "low", "close", "adj_close", "volume")
 
@@ -17,6 +19,15 @@ def bars_ingest(spark: SparkSession, root: str) -> DataFrame:
     return src.curated_bars(spark, root)
 
 
+def bars_ingest_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What each month's landed fetches added to the curated bars, revised and had rejected.
+
+    Snapshots, rejected rows and figures stay in ``folder``; called again with the same
+    folder, the job merges only months that it lacks.
+    """
+    return bar_snapshots.ingest_monthly(read_table(spark, root, "price_bars"), folder or work_dir(spark, "bars"))
+
+
 def bars_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every landed bar row that fails validation, with the first rule it breaks."""
     return src.quarantined_bars(read_table(spark, root, "price_bars"))

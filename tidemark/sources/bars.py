@@ -97,20 +97,6 @@ def curate_bars(landed: DataFrame) -> DataFrame:
     )
 
 
-def merge_curated(current: DataFrame, landed: DataFrame) -> DataFrame:
-    """Merge newly landed rows into an existing curated table.
-
-    A curated row is a valid landed row, so re-running :func:`curate_bars` over
-    both gives the same result as curating all landings at once.
-    """
-    as_landed = current.select(
-        *BAR_KEY, "open", "high", "low", "close", "adj_close", "volume", "fetched_at",
-        F.lit(None).cast("bigint").alias("fetch_id"),
-    )
-    incoming = landed.select(*as_landed.columns)
-    return curate_bars(as_landed.unionByName(incoming))
-
-
 def curated_bars(spark: SparkSession, root: str) -> DataFrame:
     """Curated bars computed from the landed ``price_bars`` table under ``root``.
 
