@@ -163,16 +163,21 @@ def trailing_stop_series(spark: SparkSession, root: str, interval: str = "1d") -
     return pos.trailing_stop_series(_positions(spark, root, "momentum"), bars)
 
 
+def _bars_of(positions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars of the symbols held: few of all, and indicators need no others."""
+    return bars.join(positions.select("symbol").distinct(), "symbol", "left_semi")
+
+
 def atr_exit(spark: SparkSession, root: str, interval: str = "1h") -> DataFrame:
     """First exit bar of each open reversion position."""
-    ind = tables.reversion_indicators(_bars(spark, root, interval))
-    return pos.atr_exit(_positions(spark, root, "reversion"), ind)
+    held = _positions(spark, root, "reversion")
+    return pos.atr_exit(held, tables.reversion_indicators(_bars_of(held, _bars(spark, root, interval))))
 
 
 def trailing_exit(spark: SparkSession, root: str, interval: str = "1d") -> DataFrame:
     """First exit bar of each open momentum position."""
-    ind = tables.momentum_indicators(_bars(spark, root, interval))
-    return pos.trailing_exit(_positions(spark, root, "momentum"), ind)
+    held = _positions(spark, root, "momentum")
+    return pos.trailing_exit(held, tables.momentum_indicators(_bars_of(held, _bars(spark, root, interval))))
 
 
 def route_by_position(spark: SparkSession, root: str) -> DataFrame:
