@@ -174,28 +174,57 @@ _CHUNK_MAP = "portfolio string, _day date, a double, lo double, hi double"
 _CHUNK_START = "portfolio string, _day date, _start double"
 
 
-def adaptive_risk(trades: DataFrame) -> DataFrame:
-    """Base risk of each portfolio after every closed trade, from its last twenty trades.
+def recent_results(trades: DataFrame) -> DataFrame:
+    """``seq``, ``win_rate`` and ``avg_return`` over each trade and up to 19 before it in its portfolio.
 
-    The look-back statistics are window aggregates.  The base risk is a clamped
-    running product, computed in three bounded passes so that no task holds a
-    whole portfolio's trades: each (portfolio, month) folds its factors into one
-    clamp-and-multiply map, each portfolio chains its per-month maps (one row
-    per month) into the value entering every month, and each month then
-    replays its trades from that value.
+    Works day by day: each day starts from its number of earlier trades and the last 19
+    of them.  These come from the 19 trading days before it, as each has a trade or more,
+    so no task orders all trades of a portfolio.
     """
-    order = ("sell_time", "id")
-    w = Window.partitionBy("portfolio").orderBy(*order)
-    recent = w.rowsBetween(1 - RISK_LOOKBACK, 0)
-    staged = trades.select(
-        "id", "portfolio", *order,
-        F.row_number().over(w).cast("long").alias("seq"),
-        _win_rate(F.col("profit_loss")).over(recent).alias("win_rate"),
-        F.coalesce(F.avg("profit_loss_percentage").over(recent), F.lit(0.0)).alias("avg_return"),
+    earlier = RISK_LOOKBACK - 1
+    in_day = Window.partitionBy("portfolio", "_day")
+    placed = trades.select(
+        "id", "portfolio", "profit_loss", "profit_loss_percentage", "sell_time",
+        F.to_date("sell_time").alias("_day"),
     ).withColumns({
-        "_f": risk_factor_column(F.col("win_rate"), F.col("avg_return")),
-        "_day": F.trunc(F.to_date("sell_time"), "month"),
+        "_n": F.row_number().over(in_day.orderBy("sell_time", "id")),
+        "_size": F.count(F.lit(1)).over(in_day),
     })
+    result = F.struct("_n", "profit_loss", "profit_loss_percentage")
+    days = placed.groupBy("portfolio", "_day").agg(
+        F.first("_size").alias("_size"),
+        F.array_sort(F.collect_list(F.when(F.col("_size") - F.col("_n") < earlier, result))).alias("_last"),
+    )
+    chain = Window.partitionBy("portfolio").orderBy("_day")
+    days = days.select(
+        "portfolio", "_day",
+        F.coalesce(F.sum("_size").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.reverse(F.flatten(F.collect_list("_last").over(chain.rowsBetween(-earlier, -1)))).alias("_last"),
+    )
+    carried = days.select("portfolio", "_day", "_before", F.posexplode(F.slice("_last", 1, earlier))).select(
+        "portfolio", "_day", (F.col("_before") - F.col("pos")).alias("seq"),
+        "col.profit_loss", "col.profit_loss_percentage", F.lit(False).alias("_own"),
+    )
+    own = placed.join(days.select("portfolio", "_day", "_before"), ["portfolio", "_day"]).select(
+        "id", "portfolio", "_day", (F.col("_before") + F.col("_n")).alias("seq"),
+        "profit_loss", "profit_loss_percentage", F.lit(True).alias("_own"),
+    )
+    recent = in_day.orderBy("seq").rowsBetween(-earlier, 0)
+    return own.unionByName(carried, allowMissingColumns=True).withColumns({
+        "win_rate": _win_rate(F.col("profit_loss")).over(recent),
+        "avg_return": F.coalesce(F.avg("profit_loss_percentage").over(recent), F.lit(0.0)),
+    }).where("_own").select("id", "portfolio", "_day", "seq", "win_rate", "avg_return")
+
+
+def adaptive_risk(trades: DataFrame) -> DataFrame:
+    """Base risk of each portfolio after every closed trade, from its last twenty trades.
+
+    The base risk is a clamped running product, computed in three bounded passes so that
+    no task holds a whole portfolio's trades: each (portfolio, day) folds its factors into
+    one clamp-and-multiply map, each portfolio chains its daily maps into the value
+    entering every day, and each day then replays its trades from that value.
+    """
+    staged = recent_results(trades).withColumn("_f", risk_factor_column(F.col("win_rate"), F.col("avg_return")))
 
     def fold_day(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq")
