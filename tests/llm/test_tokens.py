@@ -11,7 +11,7 @@ import zlib
 from collections import defaultdict
 
 from tidemark.llm.packing import pack
-from tidemark.llm.token_counts import token_counts
+from tidemark.llm.token_counts import frequent_words, token_counts
 
 TEXTS = [
     "Plain words, and plain words again.\nA second line.", "two  spaces\n\nand  an empty line ", " led by a space",
@@ -34,6 +34,22 @@ def test_counts_are_the_models(spark):
     assert found == {i: len(model.encode(t or "")) for i, t in enumerate(TEXTS)}
 
 
+def test_counts_do_not_depend_on_the_sample(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _docs(spark)
+    whole = sorted(token_counts(docs, path).collect())
+    monkeypatch.setattr("tidemark.llm.token_counts.frequent_words", lambda *_: ["Plain", "\nA"])
+    assert sorted(token_counts(docs, path).collect()) == whole
+    assert token_counts(docs.limit(0), path).count() == 0
+
+
+def test_frequent_words_are_those_of_most_texts(spark):
+    texts = ["the cat\nsat", "the dog", "the cat", None, "", "x" * 40 + " the"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert frequent_words(docs, limit=2) == ["the", "cat"]
+    assert set(frequent_words(docs)) == {"the", "cat", "\nsat", "dog"}
+
+
 def test_pieces_put_documents_together_again(spark):
     from tokenizers import Tokenizer
 

@@ -1,8 +1,9 @@
 """Token counts of whole texts by a two-tier lookup, without shuffling words.
 
-Most words of a corpus are few words many times.  One pass over the texts finds
+Most words of a corpus are few words many times.  A small sample of the texts shows
 them; their token counts are broadcast as a compact table.  The other words are
-encoded once for each worker and kept in its cache.
+encoded once for each worker and kept in its cache.  The sample decides only how
+often a word is looked up instead of encoded, never a count.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 #: Words in the broadcast table, and the longest that it holds: at most about 10 MB.
 FREQUENT_WORDS = 50_000
 LONGEST_WORD = 32
-#: Distinct words that a worker remembers, and that a task counts at once.
+#: Texts that frequent words are taken from, and distinct words of each: at most about 30 MB.
+SAMPLED_TEXTS = 1_000
+SAMPLED_WORDS = 5_000
+#: Distinct words that a worker remembers.
 CACHED_WORDS = 200_000
 
 SPACE_MARK = "▁"
@@ -74,27 +78,15 @@ def _tokens(name: str, table) -> WordTokens:
     return _workers[key]
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = FREQUENT_WORDS) -> list[str]:
-    """The words that occur most, counted over all texts.
-
-    Each task sums its own texts and passes on its ``limit`` most frequent words.
-    """
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(split_words(text or "") or ())
-                if len(counts) > 2 * CACHED_WORDS:
-                    counts = Counter(dict(counts.most_common(CACHED_WORDS)))
-        top = [(w, n) for w, n in counts.most_common(limit) if n > 1 and len(w) <= LONGEST_WORD]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"]
-        )
-
-    words = docs.select(text_col).mapInArrow(summed, "word string, n long")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row.word for row in top.select("word").collect()]
+def frequent_words(
+    docs: DataFrame, text_col: str = "text", limit: int = FREQUENT_WORDS, texts: int = SAMPLED_TEXTS
+) -> list[str]:
+    """Up to ``limit`` words found in most of ``texts`` texts, taken from the first partitions."""
+    parts = F.array_distinct(F.split(F.replace(text_col, F.lit("\n"), F.lit(" \n")), " "))
+    short = F.filter(parts, lambda part: F.length(part).between(1, LONGEST_WORD))
+    sample = docs.where(F.col(text_col).isNotNull()).select(F.slice(short, 1, SAMPLED_WORDS).alias("words"))
+    found = Counter(word for row in sample.take(texts) for word in row.words)
+    return [word for word, _ in found.most_common(limit)]
 
 
 def token_counts(
