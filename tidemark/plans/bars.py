@@ -33,6 +33,11 @@ def bars_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return src.quarantined_bars(read_table(spark, root, "price_bars"))
 
 
+def bars_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading sessions that each symbol lacks within its history, to be fetched again."""
+    return src.missing_sessions(read_table(spark, root, "price_bars"))
+
+
 def bars_range(spark: SparkSession, root: str, end=src.DEFAULT_AS_OF, start=None, symbols=None) -> DataFrame:
     """Daily curated bars with ``start <= ts < end`` (default: the 1000 days before ``end``)."""
     bars = src.curated_bars(spark, root)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import use_wide_plan_settings
@@ -148,3 +148,45 @@ def bars_in_period(
     return bars.where(
         (F.col("interval") == interval) & (F.col("ts") > start_col) & (F.col("ts") <= end_col)
     )
+
+
+def missing_sessions(landed: DataFrame) -> DataFrame:
+    """Runs of trading sessions that a symbol lacks between its first and last bar.
+
+    A time is a session if more than half of the symbols trading over it have a valid bar
+    there.  ``missing`` counts the run's sessions and ``rejected`` those for which only
+    invalid rows landed.  Sessions are numbered, so a gap shows between two bars of a
+    symbol as a jump in their numbers; sessions and symbols are never paired up.
+    """
+    series = Window.partitionBy("symbol", "interval")
+    held, ts = F.col("held"), F.col("ts")
+    bars = landed.groupBy(*BAR_KEY).agg(F.bool_or(rejection_reason().isNull()).alias("held"))
+    bars = bars.withColumns({
+        "first": F.min(F.when(held, ts)).over(series), "last": F.max(F.when(held, ts)).over(series),
+    }).where(ts.between(F.col("first"), F.col("last")))
+
+    by_time = Window.partitionBy("interval").orderBy("ts")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    times = bars.groupBy("interval", "ts").agg(
+        F.count_if(held).alias("bars"), F.count_if(ts == F.col("first")).alias("begun"),
+        F.count_if(ts == F.col("last")).alias("ended"),
+    )
+    trading = F.sum("begun").over(by_time) - F.coalesce(F.sum("ended").over(earlier), F.lit(0))
+    times = times.withColumn("session", (2 * F.col("bars") > trading).cast("int"))
+    times = times.select("interval", "ts", "session", F.coalesce(F.sum("session").over(earlier), F.lit(0)).alias("n"))
+
+    is_session = F.col("session") == 1
+    refused = F.sum((~held & is_session).cast("int")).over(series.orderBy("ts"))
+    ends = (ts == F.col("first")) | (ts == F.col("last"))
+    known = bars.join(times, ["interval", "ts"]).withColumn("refused", refused).where(held & (is_session | ends))
+    in_order = series.orderBy("ts")
+    gaps = known.select(
+        "symbol", "interval", F.lag(F.col("n") + F.col("session")).over(in_order).alias("from"),
+        (F.col("n") - 1).alias("to"), (F.col("refused") - F.lag("refused").over(in_order)).alias("rejected"),
+    ).where(F.col("to") >= F.col("from"))
+    sessions = times.where(is_session)
+    return (
+        gaps.join(sessions.select("interval", F.col("n").alias("from"), ts.alias("first_ts")), ["interval", "from"])
+        .join(sessions.select("interval", F.col("n").alias("to"), ts.alias("last_ts")), ["interval", "to"])
+        .select("symbol", "interval", "first_ts", "last_ts", (F.col("to") - F.col("from") + 1).alias("missing"), "rejected")
+    )
