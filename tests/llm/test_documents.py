@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import exact_copies as exact_copies_module
 from tidemark.llm import licences, mixing, shingle_links
 from tidemark.llm.edit_fingerprints import edit_fingerprints, fingerprint, likeness
 from tidemark.llm.exact_copies import exact_copies, without_copies
@@ -114,6 +115,18 @@ def test_rows_without_an_id_are_documents_of_their_own(spark):
     assert sorted(kept, key=str) == sorted(rows[:5], key=str)
 
 
+def test_no_text_is_shuffled_to_find_copies(spark, monkeypatch):
+    plans, settle = [], exact_copies_module.settle
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return settle(df)
+
+    monkeypatch.setattr(exact_copies_module, "settle", noted)
+    without_copies(spark.createDataFrame(documents(), SCHEMA))
+    assert plans and not [p for p in plans if "Join" in p and re.search(r"text#", p)]
+
+
 def test_mix_takes_about_its_targets(docs):
     sized = docs.withColumn("size", word_count(F.col("text")))
     mixed = mixing.copies(sized.drop("copies"), mixing.rotating_weights(docs)).collect()

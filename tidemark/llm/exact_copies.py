@@ -92,6 +92,8 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = settle(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")))
     own_id = F.col("doc")[id_col]
     order = F.struct(own_id.isNull().alias("last"), own_id.alias("id"), "key")
-    found = exact_copies(keyed.select(order.alias("id"), F.col("doc")[text_col].alias("text")), "id", "text")
+    texts = keyed.select(order.alias("id"), F.col("doc")[text_col].alias("text"))
+    # Hashing every text where it is read costs less disk than shuffling texts to find the suspects among them.
+    found = exact_copies(texts, "id", "text", settle(full_hashes(texts, "id", "text")))
     gone = settle(found.where("not kept").select("id.key"))
     return keyed.join(gone, "key", "left_anti").select("doc.*")
