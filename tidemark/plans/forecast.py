@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import forecast as fc
 from tidemark.operators import indicator_tables as tables
-from tidemark.plans.indicators import forecast_features
+from tidemark.plans.indicators import forecast_bars, forecast_features
 from tidemark.sources import bars as src
 
 
@@ -51,14 +51,14 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     """Mean-imputed, standardised 25 forecast features per symbol."""
-    return fc.standardize(forecast_features(spark, root))
+    return tables.forecast_series(forecast_bars(spark, root), fc.scaled(), fc.STANDARD_SCHEMA)
 
 
 def pca_components(spark: SparkSession, root: str) -> DataFrame:
     """Explained-variance ratios per symbol and the components that reach 95%."""
-    return fc.explained_variance(fc.standardize(forecast_features(spark, root)))
+    return fc.explained_variance(standardized_features(spark, root))
 
 
 def projected_features(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's standardised features expressed in the principal components that are kept."""
-    return fc.project(fc.standardize(forecast_features(spark, root)))
+    return fc.project(standardized_features(spark, root))
