@@ -34,7 +34,7 @@ def classification_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, root: str, gap: int = 0) -> DataFrame:
     """Five expanding train/test folds per symbol, in time order."""
-    return fc.time_series_folds(forecast_features(spark, root), gap=gap)
+    return tables.forecast_series(forecast_bars(spark, root), fc.folds_of(gap), fc.FOLD_SCHEMA)
 
 
 def momentum_training_rows(spark: SparkSession, root: str) -> DataFrame:
